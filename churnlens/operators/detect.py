@@ -8,6 +8,7 @@ flag critical failures, SLA breaches, login drops and inactivity.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark import StorageLevel
 
@@ -158,8 +159,11 @@ def detect_login_drop(events: DataFrame, as_of, ratio: float = 0.8, days: int =
     counts = logins.groupBy("customer_id").agg(
         F.count_if(ts >= recent_from).alias("recent_logins"),
         F.count_if(ts < recent_from).alias("previous_logins"))
+    # The kept share is exact decimal arithmetic: in binary floating point 1 - 0.8 is
+    # slightly below 0.2, which would miss a drop of exactly 80%.
+    kept_share = F.lit(Decimal(1) - Decimal(str(ratio)))
     return (counts.where((F.col("previous_logins") > 0)
-                         & (F.col("recent_logins") <= F.col("previous_logins") * F.lit(1.0 - ratio)))
+                         & (F.col("recent_logins") <= F.col("previous_logins") * kept_share))
             .select("customer_id", "previous_logins", "recent_logins",
                     (F.lit(1.0) - F.col("recent_logins") / F.col("previous_logins")).alias("drop_ratio")))
 

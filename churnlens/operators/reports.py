@@ -42,9 +42,15 @@ def alert_feed_order() -> list:
     return [F.col("priority_score").desc_nulls_last(), F.col("id").asc()]
 
 
+def ranked_open_alerts(open_rows: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` open alerts of highest priority (NULL last, then id), all columns, with
+    ``rank`` 1..n."""
+    return number_top(open_rows, alert_feed_order(), n, "rank")
+
+
 def top_alerts(open_rows: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` open alerts of highest priority (NULL last, then id), ranked 1..n."""
-    ranked = number_top(open_rows, alert_feed_order(), n, "rank")
+    ranked = ranked_open_alerts(open_rows, n)
     return ranked.select("rank", "id", "customer_id", "customer_name", "mrr", "alert_type",
                          "severity", "risk_score", "priority_score")
 
@@ -158,7 +164,7 @@ def type_label(alert_type) -> F.Column:
 
 
 def alert_display_rows(top: DataFrame) -> DataFrame:
-    """Display labels for feed rows: upper-case severity, title-case plan, money text with
+    """Display labels for feed rows (from :func:`ranked_open_alerts`): upper-case severity, title-case plan, money text with
     thousands separators and two decimals, and a readable alert type."""
     return top.select(
         "id",

@@ -1,6 +1,6 @@
 """Library jobs by name, for the tests."""
 
-from churnlens.plans import detection
+from churnlens.plans import detection, reports
 
 JOBS = {
     "parse_events": detection.parse_events,
@@ -14,4 +14,15 @@ JOBS = {
     "detect_alerts": detection.detect_alerts,
     "peak_alerts": detection.peak_alerts,
     "contact_priority_feed": detection.contact_priority_feed,
+    "detect_critical_failures": detection.detect_critical_failures,
+    "detect_sla_breaches": detection.detect_sla_breaches,
+    "detect_login_drop": detection.detect_login_drop,
+    "detect_inactivity": detection.detect_inactivity,
+    "event_attribute_drift": detection.event_attribute_drift,
+    "dedupe_events": detection.dedupe_events,
 }
+for _name in ["open_alerts", "top_alerts", "filter_alerts", "route_alerts", "unhandled_alerts",
+              "review_queue", "alert_stats", "mrr_at_risk", "kpi_summary", "alert_display_rows",
+              "intervention_previews", "account_lookup", "accounts_by_plan", "high_value_accounts",
+              "account_risk_summary", "intervention_history", "outcome_metrics"]:
+    JOBS[_name] = getattr(reports, _name)
