@@ -28,6 +28,20 @@ SUPPORT_MIN_TICKETS = 3
 SILENT_CHURN_MAX_LOGINS = 3
 
 
+def evidence(error_count=None, error_types=None, ticket_count=None, max_open_hours=None,
+             login_count=None, avg_features_used=None) -> Column:
+    """The counts behind an alert, one struct layout for every detector (fields a detector
+    does not use are NULL and vanish from its JSON)."""
+    def c(v, t):
+        return (F.col(v) if isinstance(v, str) else F.lit(None)).cast(t)
+    return F.struct(c(error_count, "bigint").alias("error_count"),
+                    c(error_types, "array<string>").alias("error_types"),
+                    c(ticket_count, "bigint").alias("ticket_count"),
+                    c(max_open_hours, "int").alias("max_open_hours"),
+                    c(login_count, "bigint").alias("login_count"),
+                    c(avg_features_used, "double").alias("avg_features_used"))
+
+
 def _ts(value) -> Column:
     if isinstance(value, Column):
         return value
@@ -41,7 +55,8 @@ def detect_incidents(windows: DataFrame, min_errors: int = INCIDENT_MIN_ERRORS)
     score = scoring.incident_score("error_count")
     return (windows.where(F.col("error_count") >= min_errors)
             .select("window_start", "window_end", *GROUP_KEYS, "error_count", "error_types",
-                    F.lit("incident").alias("alert_type"), score.alias("risk_score"))
+                    F.lit("incident").alias("alert_type"), score.alias("risk_score"),
+                    evidence(error_count="error_count", error_types="error_types").alias("evidence"))
             .withColumn("severity", scoring.severity_for_score("risk_score")))
 
 
@@ -52,7 +67,8 @@ def detect_support_load(windows: DataFrame, min_tickets: int = SUPPORT_MIN_TICKE
     score = scoring.support_score("ticket_count", "max_open_hours", aged_hours)
     return (windows.where(F.col("ticket_count") >= min_tickets)
             .select("window_start", "window_end", *GROUP_KEYS, "ticket_count", "max_open_hours",
-                    F.lit("support").alias("alert_type"), score.alias("risk_score"))
+                    F.lit("support").alias("alert_type"), score.alias("risk_score"),
+                    evidence(ticket_count="ticket_count", max_open_hours="max_open_hours").alias("evidence"))
             .withColumn("severity", scoring.severity_for_score("risk_score")))
 
 
@@ -81,7 +97,8 @@ def detect_silent_churn(windows: DataFrame, obs_start, obs_end,
     inside = (F.col("window_start") >= _ts(obs_start)) & (F.col("window_end") <= _ts(obs_end))
     return (windows.where((F.col("login_count") <= max_logins) & inside)
             .select("window_start", "window_end", *GROUP_KEYS, "login_count", "avg_features_used",
-                    F.lit("silent_churn").alias("alert_type"), score.alias("risk_score"))
+                    F.lit("silent_churn").alias("alert_type"), score.alias("risk_score"),
+                    evidence(login_count="login_count", avg_features_used="avg_features_used").alias("evidence"))
             .withColumn("severity", scoring.severity_for_score("risk_score")))
 
 
@@ -89,15 +106,18 @@ def combine_alerts(*signals: DataFrame) -> DataFrame:
     """Union detector outputs into one row per alert key.
 
     When changes of name, MRR or plan split a key over several groups, the highest
-    score wins; severity follows the score.
+    score wins (and its evidence, ties broken by the evidence itself so the pick is
+    repeatable); severity follows the score.
     """
-    cols = ["customer_id", "alert_type", "window_start", "window_end", "risk_score"]
+    cols = ["customer_id", "alert_type", "window_start", "window_end", "risk_score", "evidence"]
     union = signals[0].select(*cols)
     for s in signals[1:]:
         union = union.unionByName(s.select(*cols))
-    return (union.groupBy(*ALERT_KEY, "window_end").agg(F.max("risk_score").alias("risk_score"))
-            .select(*ALERT_KEY, "window_end", "risk_score",
-                    scoring.severity_for_score("risk_score").alias("severity")))
+    best = F.max(F.struct(F.col("risk_score"), F.col("evidence"))).alias("best")
+    return (union.groupBy(*ALERT_KEY, "window_end").agg(best)
+            .select(*ALERT_KEY, "window_end", F.col("best.risk_score").alias("risk_score"),
+                    scoring.severity_for_score("best.risk_score").alias("severity"),
+                    F.col("best.evidence").alias("evidence")))
 
 
 def detect_alerts(events: DataFrame, obs_start=None, obs_end=None) -> DataFrame:

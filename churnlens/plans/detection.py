@@ -51,22 +51,25 @@ def login_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.login_windows(_events(spark, tables_dir))
 
 
+ALERT_COLUMNS = ["customer_id", "alert_type", "window_start", "window_end", "risk_score", "severity"]
+
+
 def detect_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.detect_incidents(windows.error_windows(_events(spark, tables_dir)))
+    return detect.detect_incidents(windows.error_windows(_events(spark, tables_dir))).drop("evidence")
 
 
 def detect_support_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.detect_support_load(windows.ticket_windows(_events(spark, tables_dir)))
+    return detect.detect_support_load(windows.ticket_windows(_events(spark, tables_dir))).drop("evidence")
 
 
 def detect_silent_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir)
     lo, hi = detect.observation_bounds(events)
-    return detect.detect_silent_churn(windows.login_windows(events), lo, hi)
+    return detect.detect_silent_churn(windows.login_windows(events), lo, hi).drop("evidence")
 
 
 def detect_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.detect_alerts(_events(spark, tables_dir))
+    return detect.detect_alerts(_events(spark, tables_dir)).select(*ALERT_COLUMNS)
 
 
 def peak_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

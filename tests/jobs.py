@@ -1,6 +1,6 @@
 """Library jobs by name, for the tests."""
 
-from churnlens.plans import detection, reports
+from churnlens.plans import detection, lifecycle, reports
 
 JOBS = {
     "parse_events": detection.parse_events,
@@ -26,3 +26,8 @@ for _name in ["open_alerts", "top_alerts", "filter_alerts", "route_alerts", "unh
               "intervention_previews", "account_lookup", "accounts_by_plan", "high_value_accounts",
               "account_risk_summary", "intervention_history", "outcome_metrics"]:
     JOBS[_name] = getattr(reports, _name)
+
+for _name in ["upsert_accounts", "seed_accounts", "close_alerts", "approve_interventions",
+              "record_outcomes", "apply_review_actions", "constraint_violations",
+              "knowledge_duplicates", "merge_detected_alerts", "batch_alert_backfill"]:
+    JOBS[_name] = getattr(lifecycle, _name)
