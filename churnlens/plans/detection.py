@@ -105,3 +105,16 @@ def detect_inactivity(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 def event_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.event_attribute_drift(_events(spark, tables_dir),
                                         read_table(spark, tables_dir, "accounts"))
+
+
+def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid event as an event-log row, written as a table partitioned by month.
+
+    The write replaces the table as a whole, so rerunning over the same topic gives the
+    same rows."""
+    from churnlens.operators.archive import archive_events as to_log
+    from churnlens.sources.store import job_table_path, write_table
+
+    messages = read_table(spark, tables_dir, "event_messages")
+    log = to_log(ev.parse_events_with_broker_time(messages))
+    return write_table(log, job_table_path(spark, "archive_events", "event_log"), partition_by=["month"])

@@ -1,6 +1,6 @@
 """Library jobs by name, for the tests."""
 
-from churnlens.plans import detection, lifecycle, reports
+from churnlens.plans import deadletter, detection, lifecycle, reports
 
 JOBS = {
     "parse_events": detection.parse_events,
@@ -31,3 +31,9 @@ for _name in ["upsert_accounts", "seed_accounts", "close_alerts", "approve_inter
               "record_outcomes", "apply_review_actions", "constraint_violations",
               "knowledge_duplicates", "merge_detected_alerts", "batch_alert_backfill"]:
     JOBS[_name] = getattr(lifecycle, _name)
+
+for _name in ["dead_letter_events", "replay_batch", "apply_replay_results", "dead_letter_stats",
+              "dead_letter_replay_cycle"]:
+    JOBS[_name] = getattr(deadletter, _name)
+JOBS["archive_events"] = detection.archive_events
+JOBS["encode_events"] = detection.encode_events
