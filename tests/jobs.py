@@ -1,6 +1,6 @@
 """Library jobs by name, for the tests."""
 
-from churnlens.plans import deadletter, detection, lifecycle, reports
+from churnlens.plans import deadletter, detection, lifecycle, reports, retrieval
 
 JOBS = {
     "parse_events": detection.parse_events,
@@ -37,3 +37,7 @@ for _name in ["dead_letter_events", "replay_batch", "apply_replay_results", "dea
     JOBS[_name] = getattr(deadletter, _name)
 JOBS["archive_events"] = detection.archive_events
 JOBS["encode_events"] = detection.encode_events
+
+for _name in ["semantic_search", "semantic_search_l2", "semantic_search_approx", "approx_search_recall",
+              "knowledge_context"]:
+    JOBS[_name] = getattr(retrieval, _name)
