@@ -1,6 +1,6 @@
 """Library jobs by name, for the tests."""
 
-from churnlens.plans import deadletter, detection, lifecycle, reports, retrieval
+from churnlens.plans import deadletter, detection, interventions, lifecycle, reports, retrieval
 
 JOBS = {
     "parse_events": detection.parse_events,
@@ -41,3 +41,7 @@ JOBS["encode_events"] = detection.encode_events
 for _name in ["semantic_search", "semantic_search_l2", "semantic_search_approx", "approx_search_recall",
               "knowledge_context"]:
     JOBS[_name] = getattr(retrieval, _name)
+
+for _name in ["alert_query_text", "outreach_prompt", "recommendation_prompt", "extract_confidence",
+              "reasoning_trace", "outcomes_to_knowledge"]:
+    JOBS[_name] = getattr(interventions, _name)
