@@ -1,3 +1,6 @@
 SELECT id,
-       coalesce(least(CAST(NULLIF(regexp_extract(coalesce(ai_reasoning, ''), '(?i)confidence[:\s\x0b]+(\d+)', 1), '') AS DOUBLE) / 100.0, 1.0), 0.75) AS confidence
-FROM interventions
+       CASE WHEN d <> '' THEN least(CAST(d AS DOUBLE) / 100.0, 1.0) ELSE 0.75 END AS confidence
+FROM (
+  SELECT id, regexp_extract(coalesce(ai_reasoning, ''), '(?i)confidence[:\s\x0b]+(\d+)', 1) AS d
+  FROM interventions
+)
