@@ -63,6 +63,18 @@ def _typed_field(raw: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported event field type {dtype}")
 
 
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Decoding JSON is CPU-bound. When a batch scan yields fewer splits than the cluster
+    has cores (a few large files), spread the rows over all cores first; a large input
+    already arrives in many splits and is left as it is."""
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded fields and ``reject_reason`` (NULL when valid).
 
@@ -75,7 +87,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
     raw = F.from_json(text, _RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    decoded = messages.select(
+    decoded = spread_for_decoding(messages).select(
         "partition", "offset", "value", F.col("timestamp").alias("broker_ts"),
         raw.alias("_j"), text.rlike(r"^\s*\{").alias("_is_object"))
     raw_type = F.col("_j.event_type")
