@@ -102,25 +102,33 @@ def detect_silent_churn(windows: DataFrame, obs_start, obs_end,
             .withColumn("severity", scoring.severity_for_score("risk_score")))
 
 
-def combine_alerts(*signals: DataFrame) -> DataFrame:
+def combine_alerts(*signals: DataFrame, with_evidence: bool = False) -> DataFrame:
     """Union detector outputs into one row per alert key.
 
     When changes of name, MRR or plan split a key over several groups, the highest
-    score wins (and its evidence, ties broken by the evidence itself so the pick is
-    repeatable); severity follows the score.
+    score wins; severity follows the score. With ``with_evidence`` the winning group's
+    evidence is kept too (ties broken by the evidence itself, so the pick is repeatable);
+    that needs a sort-based aggregate, while the score alone is a hash aggregate.
     """
-    cols = ["customer_id", "alert_type", "window_start", "window_end", "risk_score", "evidence"]
+    cols = ["customer_id", "alert_type", "window_start", "window_end", "risk_score"]
+    if with_evidence:
+        cols.append("evidence")
     union = signals[0].select(*cols)
     for s in signals[1:]:
         union = union.unionByName(s.select(*cols))
+    grouped = union.groupBy(*ALERT_KEY, "window_end")
+    if not with_evidence:
+        return (grouped.agg(F.max("risk_score").alias("risk_score"))
+                .select(*ALERT_KEY, "window_end", "risk_score",
+                        scoring.severity_for_score("risk_score").alias("severity")))
     best = F.max(F.struct(F.col("risk_score"), F.col("evidence"))).alias("best")
-    return (union.groupBy(*ALERT_KEY, "window_end").agg(best)
+    return (grouped.agg(best)
             .select(*ALERT_KEY, "window_end", F.col("best.risk_score").alias("risk_score"),
                     scoring.severity_for_score("best.risk_score").alias("severity"),
                     F.col("best.evidence").alias("evidence")))
 
 
-def detect_alerts(events: DataFrame, obs_start=None, obs_end=None) -> DataFrame:
+def detect_alerts(events: DataFrame, obs_start=None, obs_end=None, with_evidence: bool = False) -> DataFrame:
     """All three detectors over parsed events, one row per alert key.
 
     The events are reduced once to a pane table shared by the three detectors (and by the
@@ -136,6 +144,7 @@ def detect_alerts(events: DataFrame, obs_start=None, obs_end=None) -> DataFrame:
         detect_incidents(error_windows_from_panes(panes)),
         detect_support_load(ticket_windows_from_panes(panes)),
         detect_silent_churn(login_windows_from_panes(panes), obs_start, obs_end),
+        with_evidence=with_evidence,
     )
 
 

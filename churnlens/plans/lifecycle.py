@@ -36,7 +36,7 @@ def seed_accounts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 def merge_detected_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Detect alerts from the topic and upsert them into the stored alerts by key."""
     t = Tables(spark, tables_dir)
-    detected = detect.detect_alerts(ev.parse_events(t.event_messages))
+    detected = detect.detect_alerts(ev.parse_events(t.event_messages), with_evidence=True)
     merged = lifecycle.merge_detected_alerts(t.alerts, detected, as_of)
     stored = write_table(merged, job_table_path(spark, "merge_detected_alerts", "alerts"))
     return stored.select("id", "customer_id", "alert_type", "severity", "risk_score", "status",
@@ -62,7 +62,7 @@ def batch_alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(ev.rejected_rows(stored.where(F.col("kind") == "rejected")),
                 job_table_path(spark, "batch_alert_backfill", "rejected_messages"))
     events = ev.valid_events(stored.where(F.col("kind") == "events"))
-    detected = detect.detect_alerts(events)
+    detected = detect.detect_alerts(events, with_evidence=True)
     details = lifecycle.alert_details(detected)
     alerts = detected.select(
         hashed_id(*detect.ALERT_KEY).alias("id"), "customer_id", "alert_type",
