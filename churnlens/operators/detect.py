@@ -224,14 +224,25 @@ def dedupe_events(events: DataFrame, broker_ts_col: str = "broker_ts") -> DataFr
 
 def event_attribute_drift(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customers whose events carry a name, MRR (to the cent) or plan that differs from the
-    account row; NULL on the event side counts as different."""
+    account row; NULL on the event side counts as different.
+
+    Events are first counted per distinct (customer, name, MRR, plan) combination, which
+    partial-aggregates before the shuffle, so the join to accounts sees one row per
+    combination however many events a customer sends.
+    """
+    combos = (events.groupBy("customer_id", "customer_name", "mrr", "plan")
+              .agg(F.count(F.lit(1)).alias("_n")))
     acc = accounts.select(F.col("id").alias("customer_id"), F.col("name").alias("a_name"),
                           F.col("mrr").alias("a_mrr"), F.col("plan").alias("a_plan"))
-    joined = events.select("customer_id", "customer_name", "mrr", "plan").join(acc, "customer_id")
+    joined = combos.join(acc, "customer_id")
     mrr_event = F.round(F.col("mrr"), 2)
+
+    def weighted(differs):
+        return F.sum(F.when(differs, F.col("_n")).otherwise(F.lit(0)))
+
     counts = joined.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(~F.col("customer_name").eqNullSafe(F.col("a_name"))).alias("name_mismatches"),
-        F.count_if(~mrr_event.eqNullSafe(F.col("a_mrr").cast("double"))).alias("mrr_mismatches"),
-        F.count_if(~F.col("plan").eqNullSafe(F.col("a_plan"))).alias("plan_mismatches"))
+        F.sum("_n").alias("events"),
+        weighted(~F.col("customer_name").eqNullSafe(F.col("a_name"))).alias("name_mismatches"),
+        weighted(~mrr_event.eqNullSafe(F.col("a_mrr").cast("double"))).alias("mrr_mismatches"),
+        weighted(~F.col("plan").eqNullSafe(F.col("a_plan"))).alias("plan_mismatches"))
     return counts.where((F.col("name_mismatches") + F.col("mrr_mismatches") + F.col("plan_mismatches")) > 0)

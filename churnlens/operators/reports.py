@@ -81,7 +81,9 @@ def route_alerts(open_rows: DataFrame) -> DataFrame:
 
 def unhandled_alerts(open_rows: DataFrame, interventions: DataFrame) -> DataFrame:
     """Open alerts no intervention names, whatever that intervention's status."""
-    handled = interventions.select(F.col("alert_id").alias("id"))
+    # Distinct ids first: an alert with many interventions is one row per task before the
+    # shuffle, not one per intervention.
+    handled = interventions.select(F.col("alert_id").alias("id")).distinct()
     return open_rows.join(handled, "id", "left_anti")
 
 
@@ -118,7 +120,7 @@ def alert_stats(alerts: DataFrame) -> DataFrame:
 
 def accounts_at_risk(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts with at least one open alert, each once."""
-    open_ids = alerts.where(F.col("status") == "open").select(F.col("customer_id").alias("id"))
+    open_ids = alerts.where(F.col("status") == "open").select(F.col("customer_id").alias("id")).distinct()
     return accounts.join(open_ids, "id", "left_semi")
 
 
@@ -191,7 +193,7 @@ def intervention_previews(queue: DataFrame, reasoning_chars: int = 500,
 
 def account_lookup(accounts: DataFrame, alerts: DataFrame) -> DataFrame:
     """Accounts named by some alert's customer id (exact match), each once."""
-    return accounts.join(alerts.select(F.col("customer_id").alias("id")), "id", "left_semi")
+    return accounts.join(alerts.select(F.col("customer_id").alias("id")).distinct(), "id", "left_semi")
 
 
 def accounts_by_plan(accounts: DataFrame, plan: str = "enterprise") -> DataFrame:
