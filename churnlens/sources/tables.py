@@ -9,12 +9,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run in UTC: stored times are UTC instants, and day and month boundaries (windows,
+    observation periods, archive months) and zone-less timestamp text are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan ``<tables_dir>/<name>.parquet``.
+    """Scan ``<tables_dir>/<name>.parquet`` (in a UTC session, see :func:`use_utc`).
 
     Parquet keeps the declared types; column pruning and filter pushdown reach the scan
     because every operator selects and filters declaratively.
     """
+    use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
