@@ -105,27 +105,32 @@ def merge_detected_alerts(stored: DataFrame, detected: DataFrame, as_of) -> Data
     the severity of that score; ``updated_at = as_of`` when the score rose; its status is
     kept, so closed alerts stay closed. A detection with no stored alert is inserted as an
     open alert with an id derived from its key. Other stored alerts are unchanged.
+
+    One full outer join on the key does all three cases, so the detections are computed
+    once. Stored alerts whose details carry no key join nothing and pass through.
     """
     t = _ts(as_of)
-    keyed = stored.withColumn("window_start", stored_alert_window_start(F.col("details")))
-    det = detected.select(*ALERT_KEY, "window_end", F.col("risk_score").alias("d_score"),
+    keyed = stored.withColumn("_ws", stored_alert_window_start(F.col("details"))).withColumn("_stored", F.lit(True))
+    det = detected.select(F.col("customer_id").alias("_d_customer"), F.col("alert_type").alias("_d_type"),
+                          F.col("window_start").alias("_d_ws"), F.col("risk_score").alias("d_score"),
                           alert_details(detected).alias("d_details"))
-    matched = keyed.join(det.select(*ALERT_KEY, "d_score"), ALERT_KEY, "left")
-    rose = F.col("d_score").isNotNull() & (F.col("d_score") > F.col("risk_score"))
-    score = F.when(F.col("d_score").isNotNull(), F.greatest("risk_score", "d_score")).otherwise(F.col("risk_score"))
-    updated_stored = matched.select(
-        "id", "customer_id", "alert_type",
-        F.when(F.col("d_score").isNotNull(), severity_for_score(score)).otherwise(F.col("severity")).alias("severity"),
-        score.cast("int").alias("risk_score"), "details", "status", "created_at",
-        F.when(rose, t).otherwise(F.col("updated_at")).alias("updated_at"))
-    stored_keys = keyed.where(F.col("window_start").isNotNull()).select(*ALERT_KEY)
-    new = det.join(stored_keys, ALERT_KEY, "left_anti")
-    inserted = new.select(
-        hashed_id(*ALERT_KEY).alias("id"), "customer_id", "alert_type",
-        severity_for_score("d_score").alias("severity"), F.col("d_score").cast("int").alias("risk_score"),
-        F.col("d_details").alias("details"), F.lit("open").alias("status"), t.alias("created_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"))
-    return updated_stored.unionByName(inserted)
+    on = ((keyed["customer_id"] == det["_d_customer"]) & (keyed["alert_type"] == det["_d_type"])
+          & (keyed["_ws"] == det["_d_ws"]))
+    joined = keyed.join(det, on, "full_outer")
+    is_stored = F.coalesce(F.col("_stored"), F.lit(False))
+    matched = is_stored & F.col("d_score").isNotNull()
+    rose = matched & (F.col("d_score") > F.col("risk_score"))
+    score = F.when(matched, F.greatest("risk_score", "d_score")).when(is_stored, F.col("risk_score")).otherwise(F.col("d_score"))
+    return joined.select(
+        F.when(is_stored, F.col("id")).otherwise(hashed_id(F.col("_d_customer"), F.col("_d_type"), F.col("_d_ws"))).alias("id"),
+        F.when(is_stored, F.col("customer_id")).otherwise(F.col("_d_customer")).alias("customer_id"),
+        F.when(is_stored, F.col("alert_type")).otherwise(F.col("_d_type")).alias("alert_type"),
+        F.when(matched | ~is_stored, severity_for_score(score)).otherwise(F.col("severity")).alias("severity"),
+        score.cast("int").alias("risk_score"),
+        F.when(is_stored, F.col("details")).otherwise(F.col("d_details")).alias("details"),
+        F.when(is_stored, F.col("status")).otherwise(F.lit("open")).alias("status"),
+        F.when(is_stored, F.col("created_at")).otherwise(t).alias("created_at"),
+        F.when(rose, t).when(is_stored, F.col("updated_at")).otherwise(F.lit(None)).cast("timestamp").alias("updated_at"))
 
 
 # ---------------------------------------------------------------- reviewer commands
