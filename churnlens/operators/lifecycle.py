@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnlens.functions.ids import hashed_id
 from churnlens.functions.scoring import severity_for_score
-from churnlens.operators.detect import ALERT_KEY
 
 
 def _ts(value) -> Column:
