@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import detect, reports, windows
+from churnlens.operators import archive, detect, reports, windows
 from churnlens.sources import events as ev
+from churnlens.sources.store import job_table_path, write_table
 from churnlens.sources.tables import read_table
 
 # Default evaluation instant for the time-relative detectors: the end of the observed month.
@@ -112,9 +113,6 @@ def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The write replaces the table as a whole, so rerunning over the same topic gives the
     same rows."""
-    from churnlens.operators.archive import archive_events as to_log
-    from churnlens.sources.store import job_table_path, write_table
-
     messages = read_table(spark, tables_dir, "event_messages")
-    log = to_log(ev.parse_events_with_broker_time(messages))
+    log = archive.archive_events(ev.parse_events_with_broker_time(messages))
     return write_table(log, job_table_path(spark, "archive_events", "event_log"), partition_by=["month"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import quality, retrieval
+from churnlens.operators import retrieval
 from churnlens.sources.tables import Tables
 
 
@@ -35,7 +35,3 @@ def knowledge_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     search = retrieval.semantic_search(t.alert_vectors, t.knowledge_docs, 5)
     return retrieval.knowledge_context(t.alert_vectors, search, t.knowledge_docs)
-
-
-def knowledge_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.knowledge_duplicates(Tables(spark, tables_dir).knowledge_docs)
