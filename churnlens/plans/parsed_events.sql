@@ -1,5 +1,5 @@
 -- Valid topic messages decoded under the fixed event schema, with the first failing check
--- for the others. Shared by the event-based reference queries.
+-- for the others. Shared by the event-based SQL statements beside the jobs.
 SELECT "partition", "offset", value, broker_ts, event_id, customer_id, customer_name, mrr, plan,
        industry, event_type, severity, "timestamp", error_type, error_count, ticket_subject,
        open_hours, session_duration_min, features_used, event_ts,
