@@ -151,9 +151,9 @@ def apply_commands(target: DataFrame, commands: DataFrame, target_key: str, comm
     (by ``acted_at``, then ``action_id``) of a setter that sets it; columns no command sets
     keep their value. ``target`` keeps its rows and column order."""
     order = F.struct(F.col("acted_at"), F.col("action_id"))
-    aggs = [F.max_by(F.struct(*[v.alias(c) for c, v in s.values.items()]), F.when(s.applies, order))
-            .alias(f"_set_{s.name}") for s in setters]
-    aggs += [F.max(F.when(s.applies, order)).alias(f"_at_{s.name}") for s in setters]
+    # Per setter: the values of its last command, with that command's position in "_at".
+    aggs = [F.max_by(F.struct(*[v.alias(c) for c, v in s.values.items()], order.alias("_at")),
+                     F.when(s.applies, order)).alias(f"_set_{s.name}") for s in setters]
     last = commands.where(F.col(command_key).isNotNull()).groupBy(
         F.col(command_key).alias(target_key)).agg(*aggs)
     joined = target.join(last, target_key, "left")
@@ -166,11 +166,11 @@ def apply_commands(target: DataFrame, commands: DataFrame, target_key: str, comm
         # Of the setters that set this column, the one whose last command is latest wins.
         expr = F.col(col)
         for s in owners:
-            at = F.col(f"_at_{s.name}")
+            at = F.col(f"_set_{s.name}._at")
             wins = at.isNotNull()
             for other in owners:
                 if other is not s:
-                    o = F.col(f"_at_{other.name}")
+                    o = F.col(f"_set_{other.name}._at")
                     wins = wins & (o.isNull() | (at > o))
             expr = F.when(wins, F.col(f"_set_{s.name}")[col]).otherwise(expr)
         out.append(expr.cast(target.schema[col].dataType).alias(col))
