@@ -56,22 +56,26 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame, as_of,
                .select(F.col("customer_id").alias("id"), F.col("name").alias("c_name"),
                        F.col("mrr").alias("c_mrr"), F.col("plan").alias("c_plan"),
                        F.col("industry").alias("c_industry"), F.lit(True).alias("_changed")))
-    merged = accounts.withColumn("_exists", F.lit(True)).join(winners, "id", "full_outer")
+    # Existing accounts take their winning change through a left join (the change side is
+    # small and can be broadcast); unknown ids are found with an anti join on ids only, so
+    # the account table itself is never shuffled as a whole.
     changed = F.coalesce(F.col("_changed"), F.lit(False))
-    exists = F.coalesce(F.col("_exists"), F.lit(False))
-    if keep_updated_at:
-        updated = F.when(exists, F.col("updated_at"))
-    else:
-        updated = F.when(exists & changed, t).otherwise(F.col("updated_at"))
-    return merged.select(
+    current = accounts.join(winners, "id", "left")
+    updated = F.col("updated_at") if keep_updated_at else F.when(changed, t).otherwise(F.col("updated_at"))
+    kept = current.select(
         "id",
         F.when(changed, F.col("c_name")).otherwise(F.col("name")).alias("name"),
         F.when(changed, F.col("c_mrr")).otherwise(F.col("mrr")).cast("decimal(10,2)").alias("mrr"),
         F.when(changed, F.col("c_plan")).otherwise(F.col("plan")).alias("plan"),
         F.when(changed, F.col("c_industry")).otherwise(F.col("industry")).alias("industry"),
-        F.when(exists, F.col("created_at")).otherwise(t).alias("created_at"),
+        "created_at",
         updated.cast("timestamp").alias("updated_at"),
     )
+    inserted = winners.join(accounts.select("id"), "id", "left_anti").select(
+        "id", F.col("c_name").alias("name"), F.col("c_mrr").cast("decimal(10,2)").alias("mrr"),
+        F.col("c_plan").alias("plan"), F.col("c_industry").alias("industry"),
+        t.cast("timestamp").alias("created_at"), F.lit(None).cast("timestamp").alias("updated_at"))
+    return kept.unionByName(inserted)
 
 
 # ---------------------------------------------------------------- alerts
