@@ -87,15 +87,21 @@ def unhandled_alerts(open_rows: DataFrame, interventions: DataFrame) -> DataFram
     return open_rows.join(handled, "id", "left_anti")
 
 
-def review_queue(interventions: DataFrame, alerts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Pending interventions with alert and account facts, newest first (then id),
-    numbered from 1. The alert's own status is not filtered."""
+def pending_reviews(interventions: DataFrame, alerts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Pending interventions with alert and account facts, unordered. The alert's own
+    status is not filtered."""
     pending = interventions.where(F.col("status") == "pending").select(
         "id", "alert_id", "action", "ai_reasoning", "approved_by", "created_at")
     alert_facts = alerts.select(F.col("id").alias("alert_id"), "customer_id", "alert_type",
                                 "severity", "risk_score")
     acc = accounts.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"), "mrr")
-    joined = pending.join(alert_facts, "alert_id").join(acc, "customer_id")
+    return pending.join(alert_facts, "alert_id").join(acc, "customer_id")
+
+
+def review_queue(interventions: DataFrame, alerts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Pending interventions with alert and account facts, newest first (then id),
+    numbered from 1."""
+    joined = pending_reviews(interventions, alerts, accounts)
     numbered = number_all(joined, [F.col("created_at").desc(), F.col("id").asc()], "position")
     return numbered.select("position", "id", "alert_id", "action", "ai_reasoning", "approved_by",
                            "created_at", "alert_type", "severity", "risk_score", "customer_name", "mrr")

@@ -62,7 +62,7 @@ def alert_display_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> Da
 
 def intervention_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.intervention_previews(reports.review_queue(t.interventions, t.alerts, t.accounts))
+    return reports.intervention_previews(reports.pending_reviews(t.interventions, t.alerts, t.accounts))
 
 
 def account_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
