@@ -149,11 +149,7 @@ def kpi_summary(alerts: DataFrame, accounts: DataFrame, interventions: DataFrame
     risk = accounts_at_risk(alerts, accounts).select(F.col("mrr").alias("risk_mrr"))
     open_rows = alerts.where(F.col("status") == "open").select(
         "severity", F.lit(1).alias("is_open"))
-    pending = interventions.where(F.col("status") == "pending").select("id", "alert_id")
-    alert_facts = alerts.select(F.col("id").alias("alert_id"), "customer_id")
-    queue = (pending.join(alert_facts, "alert_id")
-             .join(accounts.select(F.col("id").alias("customer_id")), "customer_id")
-             .select(F.lit(1).alias("is_pending")))
+    queue = pending_reviews(interventions, alerts, accounts).select(F.lit(1).alias("is_pending"))
     stacked = risk.unionByName(open_rows, allowMissingColumns=True).unionByName(
         queue, allowMissingColumns=True)
     return stacked.agg(
