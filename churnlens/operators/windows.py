@@ -47,10 +47,13 @@ def _tumble(ts: Column, slide: str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(us)).cast("long") * F.lit(us))
 
 
-def pane_table(events: DataFrame) -> DataFrame:
+def pane_table(events: DataFrame, lexical_severity: bool = False) -> DataFrame:
     """Per (event_type, pane_start, customer attributes): row count, worst severity rank,
     longest open hours, distinct error types, sum and count of features used, and the
-    earliest and latest event time. One aggregation over all event types."""
+    earliest and latest event time. One aggregation over all event types.
+
+    With ``lexical_severity`` the panes also keep the alphabetically greatest severity
+    text (``sev_text``), for callers that want maxima by text order instead of rank."""
     t = F.col("event_type")
     pane = F.when(t == "error", _tumble(F.col("event_ts"), PANE_SLIDES["error"])) \
         .when(t == "support_ticket", _tumble(F.col("event_ts"), PANE_SLIDES["support_ticket"])) \
@@ -64,6 +67,7 @@ def pane_table(events: DataFrame) -> DataFrame:
         F.count("features_used").alias("fcnt"),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
+        *([F.max("severity").alias("sev_text")] if lexical_severity else []),
     )
 
 
@@ -79,25 +83,33 @@ def _direct(events: DataFrame, size: str, slide: str, *aggs) -> DataFrame:
                           *GROUP_KEYS, *[c for c in grouped.columns if c not in ("w", *GROUP_KEYS)])
 
 
+def _worst(lexical: bool):
+    return (F.max("sev_text") if lexical else F.max("sev")).alias("sev")
+
+
+def _worst_name(lexical: bool):
+    return (F.col("sev") if lexical else severity_name("sev")).alias("max_severity")
+
+
 def error_windows_from_panes(panes: DataFrame, size: str = ERROR_WINDOW[0],
-                             slide: str = ERROR_WINDOW[1]) -> DataFrame:
+                             slide: str = ERROR_WINDOW[1], lexical_severity: bool = False) -> DataFrame:
     out = _expand(events_of_type(panes, "error"), size, slide,
                   F.sum("n").alias("error_count"),
-                  F.max("sev").alias("sev"),
+                  _worst(lexical_severity),
                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("error_types"))
     return out.select("window_start", "window_end", *GROUP_KEYS, "error_count",
-                      severity_name("sev").alias("max_severity"), "error_types")
+                      _worst_name(lexical_severity), "error_types")
 
 
 def ticket_windows_from_panes(panes: DataFrame, size: str = TICKET_WINDOW[0],
-                              slide: str = TICKET_WINDOW[1]) -> DataFrame:
+                              slide: str = TICKET_WINDOW[1], lexical_severity: bool = False) -> DataFrame:
     out = _expand(events_of_type(panes, "support_ticket"), size, slide,
                   F.sum("n").alias("ticket_count"),
                   F.max("oh").alias("max_open_hours"),
-                  F.max("sev").alias("sev"))
+                  _worst(lexical_severity))
     return out.select("window_start", "window_end", *GROUP_KEYS, "ticket_count",
                       F.col("max_open_hours").cast("int").alias("max_open_hours"),
-                      severity_name("sev").alias("max_severity"))
+                      _worst_name(lexical_severity))
 
 
 def login_windows_from_panes(panes: DataFrame, size: str = LOGIN_WINDOW[0],
@@ -115,16 +127,17 @@ def _login_columns(out: DataFrame) -> DataFrame:
                       avg.alias("avg_features_used"))
 
 
-def error_windows(events: DataFrame, panes: bool = True) -> DataFrame:
+def error_windows(events: DataFrame, panes: bool = True, lexical_severity: bool = False) -> DataFrame:
     """Errors per customer in 1-hour windows sliding by 10 minutes.
 
     ``error_count`` counts rows (re-sent copies count again; the payload's own count is
     ignored); ``max_severity`` is the worst of low < medium < high < critical, other values
-    ignored; ``error_types`` is the sorted set of distinct non-NULL error types.
+    ignored (or, with ``lexical_severity``, the alphabetically greatest text);
+    ``error_types`` is the sorted set of distinct non-NULL error types.
     """
     errors = events_of_type(events, "error")
-    if panes:
-        return error_windows_from_panes(pane_table(errors))
+    if panes or lexical_severity:
+        return error_windows_from_panes(pane_table(errors, lexical_severity), lexical_severity=lexical_severity)
     out = _direct(errors, *ERROR_WINDOW,
                   F.count(F.lit(1)).alias("error_count"),
                   F.max(severity_rank("severity")).alias("sev"),
@@ -133,12 +146,12 @@ def error_windows(events: DataFrame, panes: bool = True) -> DataFrame:
                       severity_name("sev").alias("max_severity"), "error_types")
 
 
-def ticket_windows(events: DataFrame, panes: bool = True) -> DataFrame:
+def ticket_windows(events: DataFrame, panes: bool = True, lexical_severity: bool = False) -> DataFrame:
     """Support tickets per customer in 24-hour windows sliding hourly, with the longest
-    ``open_hours`` and the worst severity."""
+    ``open_hours`` and the worst severity (see :func:`error_windows`)."""
     tickets = events_of_type(events, "support_ticket")
-    if panes:
-        return ticket_windows_from_panes(pane_table(tickets))
+    if panes or lexical_severity:
+        return ticket_windows_from_panes(pane_table(tickets, lexical_severity), lexical_severity=lexical_severity)
     out = _direct(tickets, *TICKET_WINDOW,
                   F.count(F.lit(1)).alias("ticket_count"),
                   F.max("open_hours").alias("max_open_hours"),

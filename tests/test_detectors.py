@@ -73,6 +73,12 @@ def test_event_at_window_end_is_outside(spark):
 def test_worst_severity_is_ordinal(spark):
     ev = _events(spark, [event(severity="critical"), event(severity="medium"), event(severity="urgent")])
     assert {r.max_severity for r in windows.error_windows(ev).collect()} == {"critical"}
+    assert {r.max_severity for r in windows.error_windows(ev, lexical_severity=True).collect()} == {"urgent"}
+    ev = _events(spark, [event(severity="critical"), event(severity="medium")])
+    assert {r.max_severity for r in windows.ticket_windows(
+        _events(spark, [event(event_type="support_ticket", severity="critical"),
+                        event(event_type="support_ticket", severity="medium")]),
+        lexical_severity=True).collect()} == {"medium"}
     ev = _events(spark, [event(severity="HIGH")])
     assert {r.max_severity for r in windows.error_windows(ev).collect()} == {None}
 
