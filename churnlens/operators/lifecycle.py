@@ -200,9 +200,13 @@ def outcome_setter() -> Setter:
                   {"outcome": F.col("outcome"), "outcome_at": F.col("acted_at")})
 
 
-def reject_setter() -> Setter:
-    return Setter("reject", _is("reject"), {
-        "outcome": F.lit("rejected"), "status": F.lit("rejected"), "outcome_at": F.col("acted_at")})
+def reject_setter(sync_status: bool = True) -> Setter:
+    """A rejection records the outcome 'rejected'; with ``sync_status`` (the default) the
+    status becomes 'rejected' too, so the row leaves the review queue."""
+    values = {"outcome": F.lit("rejected"), "outcome_at": F.col("acted_at")}
+    if sync_status:
+        values["status"] = F.lit("rejected")
+    return Setter("reject", _is("reject"), values)
 
 
 def close_setter() -> Setter:
@@ -223,11 +227,13 @@ def approve_interventions(interventions: DataFrame, actions: DataFrame) -> DataF
                           [approve_setter(), edit_setter()])
 
 
-def record_outcomes(interventions: DataFrame, actions: DataFrame) -> DataFrame:
+def record_outcomes(interventions: DataFrame, actions: DataFrame, sync_status: bool = True) -> DataFrame:
     """'record_outcome' commands with an outcome set ``outcome`` and ``outcome_at``;
-    'reject' commands set outcome and status 'rejected' and ``outcome_at``."""
+    'reject' commands set outcome (and, with ``sync_status``, status) 'rejected' and
+    ``outcome_at``."""
     cmds = actions.where(_is("record_outcome") | _is("reject"))
-    return apply_commands(interventions, cmds, "id", "intervention_id", [outcome_setter(), reject_setter()])
+    return apply_commands(interventions, cmds, "id", "intervention_id",
+                          [outcome_setter(), reject_setter(sync_status)])
 
 
 def apply_review_actions(interventions: DataFrame, alerts: DataFrame,

@@ -184,3 +184,11 @@ def test_constraint_violations_on_odd_tables(spark):
     assert v.groupBy("table_name", "row_key", "rule").count().where(F.col("count") > 1).count() == 0
     orphans = al.join(acc.select(F.col("id").alias("customer_id")), "customer_id", "left_anti").count()
     assert v.where((F.col("table_name") == "alerts") & (F.col("rule") == "missing_parent")).count() == orphans
+
+
+def test_rejection_can_leave_status_alone(spark):
+    inter = _interventions(spark, [1])
+    cmds = spark.createDataFrame([(1, "reject", 1, None, "ann", None, None, NOW)], ACTIONS)
+    assert lifecycle.record_outcomes(inter, cmds).first().status == "rejected"
+    row = lifecycle.record_outcomes(inter, cmds, sync_status=False).first()
+    assert (row.status, row.outcome) == ("pending", "rejected")
