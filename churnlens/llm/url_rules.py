@@ -33,14 +33,11 @@ def host_rule(rule: str, verdict: str) -> Rule:
                 tuple(x.lower() for x in literals))
 
 
-# Trackers, advertising and session links, which hold no prose.
-DEFAULT_RULES = (
-    Rule("/ads/", r"/ads/", "block", ("ads",)),
-    Rule("/banner/", r"/banner/", "block", ("banner",)),
-    Rule("/tracker/", r"/tracker/", "block", ("tracker",)),
-    Rule("/wp-login", r"/wp-login\b", "block", ("wp", "login")),
-    Rule("/cgi-bin/", r"/cgi-bin/", "block", ("cgi", "bin")),
-)
+# Words that name hosts of spam, gambling, adult content, pill sellers and advertising.
+JUNK_HOST_WORDS = ("ads", "adserver", "adult", "bets", "betting", "casino", "pills", "poker", "porn",
+                   "spam", "tracker", "viagra", "xxx")
+
+DEFAULT_RULES = tuple(Rule(word, rf"^[^/]*\b{word}\b", "block", (word,)) for word in JUNK_HOST_WORDS)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
