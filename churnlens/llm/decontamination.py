@@ -57,7 +57,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
               .withColumn("key", _key()))
     hits = stored(prints.join(keys, "key").groupBy("doc").agg(F.collect_set("print").alias("hits")),
                   "fingerprint-hits")
-    found = (texts.join(hits, "doc").select("doc", "hits", words(F.col("text")).alias("words"))
+    # Hits grow with the documents, so this join is planned for the large case at every size.
+    found = (texts.join(hits.hint("merge"), "doc").select("doc", "hits", words(F.col("text")).alias("words"))
              .select("doc", F.explode(_windows_around_hits(window)).alias("w"))
              .select("doc", F.col("w.at").alias("at"), F.col("w.passage").alias("passage"))
              .join(passages, "passage")
