@@ -3,7 +3,8 @@
 A stage takes the session, the documents its predecessor kept and the folder of tables. All
 but the last return the documents they keep, with every column. A row whose id repeats counts
 as the same document. ``run`` writes each stage to the cluster's shared folder and reads it
-back, so lost executors never repeat an earlier stage.
+back, so lost executors never repeat an earlier stage. What a stage drops grows with the
+documents, so those joins are sort-merge joins at every size.
 """
 
 from __future__ import annotations
@@ -32,13 +33,13 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies."""
     copies = near_copies(docs, shingle=3, max_bits=2).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that share no ten-word passage with a benchmark item."""
     found = contamination(docs, table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
