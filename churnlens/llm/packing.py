@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from churnlens.llm.tokens import CachedEncoder
+from churnlens.llm.tokens import encoder
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -34,11 +34,11 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096) -> DataFrame
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer_path)
+        encode = encoder(tokenizer_path).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids, start = encoder.encode(text), 0
+                ids, start = encode(text), 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)],
                                  len(ids) // 4))

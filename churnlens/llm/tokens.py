@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
 
@@ -54,3 +56,14 @@ class CachedEncoder:
         ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(chunks) + 1)) * 4
         self._known.update((chunk, ids[a:b]) for chunk, a, b in
                            zip(chunks, ends[:-1].tolist(), ends[1:].tolist()))
+
+
+def encoder(path: str) -> CachedEncoder:
+    """This process's encoder for a tokenizer file, so that tasks of one worker share its cache.
+
+    Task functions arrive with globals of their own, hence the registry among the loaded modules.
+    """
+    registry = sys.modules.setdefault("_churnlens_encoders", ModuleType("_churnlens_encoders")).__dict__
+    if path not in registry:
+        registry[path] = CachedEncoder(path)
+    return registry[path]
