@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from churnlens.llm.shared import bounded_sample
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -117,13 +119,9 @@ def train(labelled: DataFrame, per_language: int = 1500, excerpt: int = 1000) ->
     any other row there is no model (None).
     """
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1) + 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "part"))
-    # At most per_language excerpts of each language reach the driver.
-    rows = (labelled.where(F.col("lang").isNotNull() & has_letters("text"))
-            .select("lang", F.xxhash64("text").alias("hash"),
-                    F.substring("text", place.cast("int"), F.lit(excerpt)).alias("part"))
-            .withColumn("rank", rank).where(F.col("rank") <= per_language)
-            .orderBy("lang", "rank").select("part", "lang").collect())
+    parts = (labelled.where(F.col("lang").isNotNull() & has_letters("text"))
+             .select("lang", F.substring("text", place.cast("int"), F.lit(excerpt)).alias("part")))
+    rows = bounded_sample(parts, "lang", "part", per_language).orderBy("lang", "part").collect()
     return fit([r.part for r in rows], [r.lang for r in rows]) if rows else None
 
 

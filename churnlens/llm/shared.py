@@ -25,6 +25,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, label: str, key: str, most: int, slices: int = 64) -> DataFrame:
+    """At most ``most`` rows of each ``label``, the same ones for the same keys.
+
+    Rows are dealt into slices by a hash of ``key``, and each slice gives its first few, so that
+    a label that most rows have is ranked by many tasks.
+    """
+    order = Window.partitionBy(label, "_slice").orderBy("_hash", key)
+    return (rows.withColumn("_hash", F.xxhash64(key))
+            .withColumn("_slice", F.pmod("_hash", F.lit(slices)))
+            .withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") <= max(1, most // slices)).drop("_hash", "_slice", "_rank"))
+
+
 def numbered(df: DataFrame, group: str, order: list[str], name: str, slices: int) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, as column ``name``.
 

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from churnlens.llm.shared import bounded_sample
 
 WORD = re.compile(r"[^\W_]+")
 GRADES = 3  # 0 clean, 1 mild, 2 severe
@@ -46,14 +48,13 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> Severity
     words that set the toxic ones apart they hold: mild up to the median, severe above it.
     Without labelled documents of both kinds the model finds nothing toxic.
     """
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-              .agg(F.max("toxic").alias("toxic")).withColumn("rank", rank)
-              .where(F.col("rank") <= per_class).select("doc_id", "toxic"))
+    labelled = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+                .agg((F.max("toxic") > 0).alias("toxic")))
+    chosen = bounded_sample(labelled, "toxic", "doc_id", per_class)
     # At most 2 x per_class rows.
     sample = (docs.select("doc_id", "text").where("text IS NOT NULL")
               .join(F.broadcast(chosen), "doc_id").select("toxic", "text").collect())
-    return fit([terms(row.text) for row in sample], np.array([row.toxic > 0 for row in sample], bool))
+    return fit([terms(row.text) for row in sample], np.array([row.toxic for row in sample], bool))
 
 
 def fit(texts: list[set[str]], toxic: np.ndarray, steps: int = 300, rate: float = 0.05,
