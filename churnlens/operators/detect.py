@@ -215,11 +215,11 @@ def dedupe_events(events: DataFrame, broker_ts_col: str = "broker_ts") -> DataFr
     ``row_number() == 1`` per event id plans as a group limit: each map task keeps only
     its first copy per id before the shuffle, so even a much-repeated id moves few rows.
     """
-    first = Window.partitionBy("event_id").orderBy(F.col(broker_ts_col), "partition", "offset")
-    with_id = (events.where(F.col("event_id").isNotNull())
-               .withColumn("_copy", F.row_number().over(first))
-               .where(F.col("_copy") == 1).drop("_copy"))
-    return with_id.unionByName(events.where(F.col("event_id").isNull())).drop(broker_ts_col)
+    # Without an id, the message's own position is the key.
+    position = F.when(F.col("event_id").isNull(), F.struct("partition", "offset"))
+    first = Window.partitionBy("event_id", position).orderBy(F.col(broker_ts_col), "partition", "offset")
+    return (events.withColumn("_copy", F.row_number().over(first))
+            .where(F.col("_copy") == 1).drop("_copy", broker_ts_col))
 
 
 def event_attribute_drift(events: DataFrame, accounts: DataFrame) -> DataFrame:

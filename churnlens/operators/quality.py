@@ -4,38 +4,37 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from churnlens.schemas import LENGTH_LIMITS, REQUIRED
 
 
-def _violations(df: DataFrame, table: str, condition, rule: str) -> DataFrame:
-    return df.where(condition).select(
-        F.lit(table).alias("table_name"),
-        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("row_key"),
-        F.lit(rule).alias("rule"))
+def _violations(df: DataFrame, table: str, *rules: Column) -> DataFrame:
+    """A row for each rule (a column that names it, or is NULL) that a row of ``df`` breaks."""
+    broken = F.explode(F.array_compact(F.array(*rules)))
+    return df.select(F.lit(table).alias("table_name"),
+                     F.coalesce(F.col("id").cast("string"), F.lit("")).alias("row_key"), broken.alias("rule"))
 
 
 def constraint_violations(accounts: DataFrame, alerts: DataFrame, interventions: DataFrame) -> DataFrame:
     """One row per (table, row id, rule) broken: NOT NULL, text length (in characters),
     the 0-100 range of ``risk_score``, duplicate primary keys, and references to a missing
-    parent (alerts to accounts, interventions to alerts)."""
+    parent (alerts to accounts, interventions to alerts). The rules on single rows take one
+    pass per table."""
     tables = {"accounts": accounts, "alerts": alerts, "interventions": interventions}
     parts = []
     for name, df in tables.items():
-        for col in REQUIRED[name]:
-            parts.append(_violations(df, name, F.col(col).isNull(), f"null_{col}"))
-        for col, limit in LENGTH_LIMITS[name].items():
-            parts.append(_violations(df, name, F.char_length(col) > limit, f"length_{col}"))
-        dup = (df.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1))
-        parts.append(_violations(dup, name, F.lit(True), "duplicate_id"))
-    parts.append(_violations(alerts, "alerts", ~F.col("risk_score").between(0, 100), "range_risk_score"))
-    orphan_alerts = (alerts.where(F.col("customer_id").isNotNull())
-                     .join(accounts.select(F.col("id").alias("customer_id")), "customer_id", "left_anti"))
-    parts.append(_violations(orphan_alerts, "alerts", F.lit(True), "missing_parent"))
-    orphan_interventions = (interventions.where(F.col("alert_id").isNotNull())
-                            .join(alerts.select(F.col("id").alias("alert_id")), "alert_id", "left_anti"))
-    parts.append(_violations(orphan_interventions, "interventions", F.lit(True), "missing_parent"))
+        rules = [F.when(F.col(col).isNull(), f"null_{col}") for col in REQUIRED[name]]
+        rules += [F.when(F.char_length(col) > limit, f"length_{col}") for col, limit in LENGTH_LIMITS[name].items()]
+        if name == "alerts":
+            rules.append(F.when(~F.col("risk_score").between(0, 100), "range_risk_score"))
+        parts.append(_violations(df, name, *rules))
+        repeated = df.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
+        parts.append(_violations(repeated, name, F.lit("duplicate_id")))
+    for name, key, parents in (("alerts", "customer_id", accounts), ("interventions", "alert_id", alerts)):
+        orphans = tables[name].where(F.col(key).isNotNull()).join(
+            parents.select(F.col("id").alias(key)), key, "left_anti")
+        parts.append(_violations(orphans, name, F.lit("missing_parent")))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -8,6 +8,8 @@ by customer run before the join, which shrinks a busy customer's rows to one per
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from churnlens.functions.ordering import number_all, number_top
@@ -87,6 +89,19 @@ def unhandled_alerts(open_rows: DataFrame, interventions: DataFrame) -> DataFram
     return open_rows.join(handled, "id", "left_anti")
 
 
+def alert_feed_by_tier(open_rows: DataFrame, interventions: DataFrame, n: int | None = None) -> DataFrame:
+    """Unhandled alerts ranked within their handling tier: highest priority first (NULL last),
+    then lowest id. With ``n``, each tier's first ``n``; alerts without a tier are left out."""
+    rows = (unhandled_alerts(open_rows, interventions).withColumn("tier", tier_of("severity"))
+            .where(F.col("tier").isNotNull())
+            .select("tier", "id", "customer_id", "severity", "priority_score"))
+    order = [F.col("priority_score").desc_nulls_last(), F.col("id").asc()]
+    rank = number_all if n is None else partial(number_top, n=n)
+    auto, reviewed = (rank(rows.where(F.col("tier") == tier), order, name="rank")
+                      for tier in ("auto_outreach", "reviewed"))
+    return auto.unionByName(reviewed).select("tier", "rank", "id", "customer_id", "severity", "priority_score")
+
+
 def pending_reviews(interventions: DataFrame, alerts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Pending interventions with alert and account facts, unordered. The alert's own
     status is not filtered."""

@@ -13,9 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from churnlens.functions.ids import hashed_id
 from churnlens.operators import inference, lifecycle, prompts, reports, retrieval
 from churnlens.plans.detection import DEFAULT_AS_OF
-from churnlens.sources.store import job_table_path, write_table
+from churnlens.sources.store import JobTables, job_table_path, write_table
 from churnlens.sources.tables import Tables
 
 
@@ -83,12 +84,14 @@ def generate_text(spark: SparkSession, tables_dir: str, model_factory: Callable,
 
 
 def auto_outreach(spark: SparkSession, tables_dir: str, model_factory: Callable,
-                  as_of=DEFAULT_AS_OF, model_name: str = "local model", concurrency: int = 4) -> DataFrame:
+                  as_of=DEFAULT_AS_OF, model_name: str = "local model", concurrency: int = 4,
+                  state: str | None = None) -> DataFrame:
     """Draft outreach for unhandled open low and medium alerts, log each success as an
     approved automatic intervention and close its alert. A failed call writes nothing, so
-    the alert stays open and unhandled for the next run."""
-    t = Tables(spark, tables_dir)
-    job = "auto_outreach"
+    the alert stays open and unhandled: the next run with the same ``state`` tries it again
+    and no other (see :class:`churnlens.sources.store.JobTables`)."""
+    t = JobTables(spark, tables_dir, state)
+    job = state or "auto_outreach"
     eligible = (reports.unhandled_alerts(reports.open_alerts(t.alerts, t.accounts), t.interventions)
                 .where(F.col("severity").isin(*reports.AUTO_SEVERITIES)))
     replies = write_table(inference.generate_text(prompts.outreach_prompt(eligible), model_factory, concurrency),
@@ -112,12 +115,13 @@ def auto_outreach(spark: SparkSession, tables_dir: str, model_factory: Callable,
 
 
 def recommend_interventions(spark: SparkSession, tables_dir: str, model_factory: Callable,
-                            as_of=DEFAULT_AS_OF, concurrency: int = 4) -> DataFrame:
+                            as_of=DEFAULT_AS_OF, concurrency: int = 4,
+                            state: str | None = None) -> DataFrame:
     """For unhandled open high and critical alerts with a query vector: retrieve five
     documents, prompt the model, read its confidence and queue the reply as a pending
     intervention for human review. The alert stays open; failed calls write nothing."""
-    t = Tables(spark, tables_dir)
-    job = "recommend_interventions"
+    t = JobTables(spark, tables_dir, state)
+    job = state or "recommend_interventions"
     open_rows = reports.open_alerts(t.alerts, t.accounts)
     eligible = (reports.unhandled_alerts(open_rows, t.interventions)
                 .where(F.col("severity").isin(*reports.REVIEWED_SEVERITIES))
@@ -147,24 +151,48 @@ def embed_texts(spark: SparkSession, tables_dir: str, model_factory: Callable) -
 
 
 def build_knowledge_base(spark: SparkSession, tables_dir: str, model_factory: Callable,
-                         stored: DataFrame | None = None, dim: int = inference.EMBEDDING_DIM) -> DataFrame:
+                         stored: DataFrame | None = None, more: DataFrame | None = None,
+                         dim: int = inference.EMBEDDING_DIM) -> DataFrame:
     """Embed the corpus and store it as the retrieval table: one row per distinct content
     (exact text), the lowest id kept; content already in ``stored`` is skipped, so a rerun
-    over the stored table adds nothing. Vectors are checked for ``dim`` before insert."""
-    docs = Tables(spark, tables_dir).knowledge_docs
+    over the stored table adds nothing. ``more`` holds further documents (``category``,
+    ``content``), such as retained cases. A vector of another size than ``dim`` fails the job."""
+    docs = Tables(spark, tables_dir).knowledge_docs.select("id", "content", "category", "metadata", "created_at")
+    if more is not None:
+        docs = docs.unionByName(more.select(
+            hashed_id(F.lit("knowledge"), F.col("content")).alias("id"), "content", "category",
+            F.lit(None).cast("string").alias("metadata"), _ts(DEFAULT_AS_OF).cast("timestamp").alias("created_at")))
     keyed = docs.withColumn("_k", F.sha2(F.col("content"), 256))
     first = keyed.groupBy("_k").agg(F.min("id").alias("id"))
-    distinct = keyed.join(first, ["_k", "id"], "left_semi")
+    distinct = keyed.join(first, ["_k", "id"], "left_semi").dropDuplicates(["_k"])
     if stored is not None:
         distinct = distinct.join(stored.select(F.sha2(F.col("content"), 256).alias("_k")), "_k", "left_anti")
     rows = distinct.select("id", "content", "category",
                            inference.embed_column("content", model_factory, dim).alias("embedding"),
                            "metadata", "created_at")
-    checked = rows.where(F.col("embedding").isNull() | (F.size("embedding") == dim))
-    out = checked if stored is None else stored.select(*checked.columns).unionByName(checked)
+    out = rows if stored is None else stored.select(*rows.columns).unionByName(rows)
     return write_table(out, job_table_path(spark, "build_knowledge_base", "knowledge_docs"))
 
 
+def embed_alerts(spark: SparkSession, tables_dir: str, model_factory: Callable,
+                 model_name: str = "text-embed-384-v2", as_of=DEFAULT_AS_OF,
+                 state: str | None = None) -> DataFrame:
+    """Give every open alert a query vector of the current model, so that newly detected
+    alerts can receive recommendations. Vectors of other alerts stay as they are."""
+    t = JobTables(spark, tables_dir, state)
+    texts = prompts.alert_query_text(reports.open_alerts(t.alerts, t.accounts)).select(
+        F.col("id").alias("alert_id"), "query_text")
+    current = t.alert_vectors.where(F.col("model") == model_name).select("alert_id")
+    new = texts.join(current, "alert_id", "left_anti").select(
+        "alert_id", F.lit(model_name).alias("model"),
+        inference.embed_column("query_text", model_factory).alias("embedding"),
+        _ts(as_of).cast("timestamp").alias("embedded_at"))
+    new = write_table(new, job_table_path(spark, state or "embed_alerts", "new_vectors"))
+    kept = t.alert_vectors.select(*new.columns).join(new.select("alert_id"), "alert_id", "left_anti")
+    return write_table(kept.select(*new.columns).unionByName(new),
+                       job_table_path(spark, state or "embed_alerts", "alert_vectors"))
+
+
 def outcomes_to_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retained intervention cases as past-case knowledge documents, ready for
     :func:`build_knowledge_base`."""

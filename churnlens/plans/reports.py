@@ -36,6 +36,11 @@ def unhandled_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("id", "customer_id", "severity", "priority_score")
 
 
+def alert_feed_by_tier(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.alert_feed_by_tier(reports.open_alerts(t.alerts, t.accounts), t.interventions, n)
+
+
 def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.review_queue(t.interventions, t.alerts, t.accounts)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (event times are UTC instants and month
-# or day boundaries must not move with the host zone) and adaptive execution, so that
-# shuffle partition counts, join strategies and skewed partitions are re-planned at run time.
+# or day boundaries must not move with the host zone); adaptive execution, so that shuffle
+# partition counts, join strategies and skewed partitions are re-planned at run time; and
+# JSON objects that repeat a key, which are valid JSON.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -30,7 +32,7 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory; a job never
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint directory; a job never
     picks a machine-local folder on its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -54,14 +56,8 @@ def output_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the context has a checkpoint folder and return it.
-
-    Uses ``spark.checkpoint.dir`` when the cluster names one; only when it is unset (as in
-    a local session) does it fall back to ``<output root>/_checkpoints``.
-    """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
-    root = spark.conf.get("spark.checkpoint.dir", None) or (output_root(spark) + "/_checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
+    """Make sure the context can checkpoint; returns :func:`checkpoint_root`."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root

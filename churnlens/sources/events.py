@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from churnlens.schemas import EVENT_FIELDS, EVENT_FIELD_NAMES, EVENT_MESSAGES
 
 # ISO-8601 date-time with a zone (Z or +hh:mm / -hh:mm) and at most six fraction digits.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 # Quarantine reasons, in the order the checks run.
 REJECT_REASONS = ["not_json", "no_customer", "no_event_type", "bad_timestamp"]
@@ -42,10 +42,10 @@ def read_event_stream(spark: SparkSession, *, brokers: str | None = None,
     return reader.parquet(path)
 
 
-# Every field is first read as a variant, which keeps its JSON type; the corrupt-record
-# column receives the text of values that are not well-formed JSON objects.
-_RAW_SCHEMA = T.StructType([T.StructField(n, T.VariantType()) for n in EVENT_FIELD_NAMES]
-                           + [T.StructField("_corrupt", T.StringType())])
+# Every field is first read as a variant, which keeps its JSON type. The text is read as the
+# one element of an array: text after the object then breaks the array or adds an element.
+_RAW_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.VariantType()) for n in EVENT_FIELD_NAMES]))
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _typed_field(raw: Column, dtype: T.DataType) -> Column:
@@ -86,15 +86,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     other fields are skipped), then each is typed by its JSON type.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    raw = F.from_json(text, _RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    raw = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _RAW_SCHEMA, _STRICT_JSON)
     decoded = spread_for_decoding(messages).select(
         "partition", "offset", "value", F.col("timestamp").alias("broker_ts"),
-        raw.alias("_j"), text.rlike(r"^\s*\{").alias("_is_object"))
+        raw.alias("_all"), text.rlike(r"^\s*\{").alias("_is_object")).withColumn("_j", F.get("_all", F.lit(0)))
     raw_type = F.col("_j.event_type")
     decoded = decoded.select(
         "partition", "offset", "value", "broker_ts",
-        (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-         & F.coalesce(F.col("_is_object"), F.lit(False))).alias("_json_ok"),
+        F.coalesce((F.size("_all") == 1) & F.col("_j").isNotNull() & F.col("_is_object"), F.lit(False))
+        .alias("_json_ok"),
         (raw_type.isNotNull() & ~F.coalesce(F.is_variant_null(raw_type), F.lit(False))).alias("_has_type"),
         *[_typed_field(F.col(f"_j.{name}"), dtype).alias(name) for name, dtype in EVENT_FIELDS],
     )

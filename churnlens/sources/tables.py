@@ -14,6 +14,8 @@ def use_utc(spark: SparkSession) -> None:
     observation periods, archive months) and zone-less timestamp text are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Message fields are decoded as variants, and an object may repeat a key.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Streaming inactivity: report a customer once event time has moved ``days`` past their
-latest event with no new one.
-
-Per customer the state is one timestamp (the latest event seen), so state grows with the
-number of customers, not events. Each micro-batch folds a customer's new events into that
-timestamp and re-arms an event-time timeout at ``latest + days``; when the watermark passes
-it, the customer is reported and the state dropped (a later event starts over). Accounts
-that never send an event cannot time out in a stream; the batch form
+"""Streaming inactivity: report each gap of ``days`` or more in a customer's events.
+
+A gap is reported when event time has moved ``days`` past the event before it, or when the
+customer comes back, whichever is seen first; so the gaps found do not depend on how events
+are cut into micro-batches. Per customer the state is the latest event and whether the gap
+after it was reported, so it grows with the number of customers, not events. Accounts that
+never send an event cannot time out in a stream; the batch form
 (:func:`churnlens.operators.detect.detect_inactivity`) covers them.
 """
 
@@ -21,37 +20,54 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from churnlens.sources import events as ev
 
 OUTPUT_SCHEMA = "customer_id string, last_event_ts timestamp, reported_at_watermark timestamp"
-STATE_SCHEMA = "last_us long"
+STATE_SCHEMA = "last_us long, reported boolean"
+DAY_US = 86_400_000_000
 
 
 def _inactivity(days: int):
-    span_ms = days * 86_400_000
+    span = days * DAY_US
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, reported = state.get if state.exists else (None, False)
+        gaps = []
         if state.hasTimedOut:
-            (last_us,) = state.get
-            state.remove()
-            yield pd.DataFrame({"customer_id": [key[0]],
-                                "last_event_ts": [pd.Timestamp(last_us, unit="us")],
-                                "reported_at_watermark": [pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")]})
+            gaps, reported = [last], True
+        else:
+            times = sorted(int(t) for pdf in batches for t in pdf["event_us"])
+            for time in times:
+                if last is not None and time - last >= span and not reported:
+                    gaps.append(last)
+                if last is None or time > last:
+                    last, reported = time, False
+        if last is None:
             return
-        latest = state.get[0] if state.exists else None
-        for pdf in batches:
-            if len(pdf):
-                m = int(pdf["event_us"].max())
-                latest = m if latest is None else max(latest, m)
-        if latest is not None:
-            state.update((latest,))
-            state.setTimeoutTimestamp(latest // 1000 + span_ms)
+        state.update((last, reported))
+        if not reported:
+            # A timeout must lie past the watermark, also where the gap has already passed.
+            state.setTimeoutTimestamp(max((last + span) // 1000, state.getCurrentWatermarkMs() + 1))
+        if gaps:
+            yield pd.DataFrame({"customer_id": key[0], "last_event_ts": pd.to_datetime(gaps, unit="us"),
+                                "reported_at_watermark": pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")})
 
     return step
 
 
+def _first_and_last_of_day(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Gaps of days lie between one day's last event and a later day's first, so the others
+    need not leave the task; a busy customer sends a few rows."""
+    for pdf in batches:
+        days = pdf.groupby(["customer_id", pdf["event_us"] // DAY_US])["event_us"].agg(["min", "max"]).reset_index(0)
+        ends = pd.concat([days[["customer_id", k]].set_axis(["customer_id", "event_us"], axis=1)
+                          for k in ("min", "max")]).drop_duplicates()
+        yield ends
+
+
 def inactive_customers(messages: DataFrame, days: int = 7, watermark: str = "5 minutes") -> DataFrame:
-    """Streaming rows of customers whose events stopped for ``days`` of event time."""
-    events = (ev.parse_events(messages).withWatermark("event_ts", watermark)
-              .select("customer_id", "event_ts", F.unix_micros("event_ts").alias("event_us")))
-    return events.groupBy("customer_id").applyInPandasWithState(
+    """Streaming rows of customers whose events stopped for ``days`` (1 or more) of event time."""
+    events = ev.parse_events(messages).select("customer_id", F.unix_micros("event_ts").alias("event_us"))
+    ends = (events.mapInPandas(_first_and_last_of_day, "customer_id string, event_us long")
+            .withColumn("event_ts", F.timestamp_micros("event_us")).withWatermark("event_ts", watermark))
+    return ends.groupBy("customer_id").applyInPandasWithState(
         _inactivity(days), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
