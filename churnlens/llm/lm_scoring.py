@@ -10,43 +10,51 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-SYMBOLS = 128
+SYMBOLS = 64
+ORDER = 4
 BOUNDARY = 0
 
 
 def _alphabet() -> np.ndarray:
     """The symbol of each byte: both models share these as their vocabulary.
 
-    Letters lose their case, digits are one symbol, as are white space with control bytes and
-    the lead bytes of longer characters; punctuation and continuation bytes keep their own.
+    Letters lose their case. Digits are one symbol, as are white space with control bytes, the
+    lead bytes of longer characters, brackets, and rare signs; the other bytes of longer
+    characters share what is left.
     """
     symbol = np.ones(256, np.uint32)
-    letters, marks = string.ascii_lowercase.encode(), string.punctuation.encode()
+    symbol[list(string.punctuation.encode())] = 4
     symbol[list(string.digits.encode())] = 2
     symbol[0xC0:] = 3
-    symbol[list(letters)] = symbol[list(letters.upper())] = np.arange(4, 30)
-    symbol[list(marks)] = np.arange(30, 62)
-    symbol[0x80:0xC0] = np.arange(62, 126)
+    symbol[list(b"()[]{}<>")] = 5
+    letters, marks = string.ascii_lowercase.encode(), b".,;:!?'\"-"
+    symbol[list(letters)] = symbol[list(letters.upper())] = np.arange(6, 32)
+    symbol[list(marks)] = np.arange(32, 32 + len(marks))
+    first = 32 + len(marks)
+    symbol[0x80:0xC0] = first + np.arange(64) % (SYMBOLS - first)
     return symbol
 
 
 ALPHABET = _alphabet()
 
 
-def trigrams(text: str | None) -> np.ndarray:
-    """One code for each token of the text, holding it and the two before, and one for its end."""
+def ngrams(text: str | None) -> np.ndarray:
+    """One code for each token of the text, holding it and the ones before, and one for its end."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    x = np.concatenate(([BOUNDARY, BOUNDARY], ALPHABET[data], [BOUNDARY])).astype(np.uint32)
-    return (x[:-2] * SYMBOLS + x[1:-1]) * SYMBOLS + x[2:]
+    x = np.concatenate(([BOUNDARY] * (ORDER - 1), ALPHABET[data], [BOUNDARY])).astype(np.uint32)
+    codes = np.zeros(len(data) + 1, np.uint32)
+    for at in range(ORDER):
+        codes = codes * SYMBOLS + x[at:at + len(codes)]
+    return codes
 
 
-def trigram_counts(texts: DataFrame) -> DataFrame:
-    """``code`` and ``n`` over every ``text``; each task sends on one row per distinct trigram."""
+def ngram_counts(texts: DataFrame) -> DataFrame:
+    """``code`` and ``n`` over every ``text``; each task sends on one row per distinct n-gram."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** 3, np.int64)
+        total = np.zeros(SYMBOLS ** ORDER, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(total, trigrams(text), 1)
+                np.add.at(total, ngrams(text), 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["code", "n"])
 
@@ -55,38 +63,47 @@ def trigram_counts(texts: DataFrame) -> DataFrame:
 
 
 def losses(counts: DataFrame, prior: float = 50.0) -> np.ndarray:
-    """Nats lost on each trigram by a model that backs off to pairs and single symbols.
+    """Nats lost on each n-gram by a model that backs off to ever shorter ones.
 
-    The table has one number for each of the ``SYMBOLS ** 3`` trigrams, whatever the corpus.
+    The table has one number for each of the ``SYMBOLS ** ORDER`` n-grams (64 MB), whatever the
+    size of the corpus.
     """
-    n = np.zeros(SYMBOLS ** 3)
+    n = np.zeros(SYMBOLS ** ORDER)
     rows = counts.toPandas()
     n[rows.code.to_numpy()] = rows.n.to_numpy()
-    n = n.reshape((SYMBOLS,) * 3)
-    pairs = n.sum(0)
-    single = (pairs.sum(0) + 1) / (pairs.sum() + SYMBOLS)
-    double = (pairs + prior * single) / (pairs.sum(1, keepdims=True) + prior)
-    triple = (n + prior * double) / (n.sum(2, keepdims=True) + prior)
-    return -np.log(triple).astype(np.float32).reshape(-1)
+    orders = [n.reshape((SYMBOLS,) * ORDER)]
+    while orders[0].ndim > 1:
+        orders.insert(0, orders[0].sum(0))
+    chance = np.full(SYMBOLS, 1 / SYMBOLS)
+    for count in orders:
+        context = count.sum(-1, keepdims=True) + prior
+        count += prior * chance
+        count /= context
+        chance = count
+    np.log(n, out=n)
+    return -n.astype(np.float32)
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """How much more like ``target`` than like ``docs`` as a whole each document reads.
 
-    Two character trigram models with one vocabulary and one smoothing are counted over every
+    Two character n-gram models with one vocabulary and one smoothing are counted over every
     ``text`` of ``target`` and of ``docs``. Returns ``doc_id``, ``n_tokens``, ``target_loss``
     and ``background_loss`` (nats per token) and their ``difference``; the lower, the closer to
     the target. A null or empty text has only its end as a token. Without target texts that
     model is uniform. Rows are scored one by one, and other columns are ignored.
     """
-    models = np.stack([losses(trigram_counts(target)), losses(trigram_counts(docs))])
+    # Two tables of fixed size.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        [losses(ngram_counts(target)), losses(ngram_counts(docs))])
 
     @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        models = shared.value
         for texts in batches:
             rows = []
             for text in texts:
-                codes = trigrams(text)
+                codes = ngrams(text)
                 rows.append((len(codes), *(float(m[codes].mean(dtype=np.float64)) for m in models)))
             yield pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"])
 
