@@ -1,4 +1,4 @@
-"""Vector expressions: norms, cosine similarity and Euclidean distance on float arrays."""
+"""Vector expressions on float arrays."""
 
 from __future__ import annotations
 
@@ -9,29 +9,5 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def dot(a, b) -> Column:
-    """Sum of element products, in double precision."""
-    return F.aggregate(F.zip_with(_c(a), _c(b), lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0), lambda acc, x: acc + x)
-
-
 def norm(a) -> Column:
     return F.sqrt(F.aggregate(_c(a), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-
-
-def cosine(a, b) -> Column:
-    return dot(a, b) / (norm(a) * norm(b))
-
-
-def euclidean(a, b) -> Column:
-    diffs = F.zip_with(_c(a), _c(b), lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
-
-
-def with_unit(df, col: str, out: str):
-    """``df`` with ``out``, the vector ``col`` scaled to length 1 (NULL stays NULL; a zero
-    vector stays zero). The norm is computed once per row, then applied per element."""
-    n = f"_{out}_norm"
-    scaled = F.transform(F.col(col), lambda x: F.when(F.col(n) > 0, x.cast("double") / F.col(n))
-                         .otherwise(F.lit(0.0)).cast("float"))
-    return df.withColumn(n, norm(col)).withColumn(out, scaled).drop(n)

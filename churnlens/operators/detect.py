@@ -10,14 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnlens.functions import scoring
 from churnlens.operators.windows import (
     GROUP_KEYS, error_windows_from_panes, login_windows_from_panes, pane_table,
     ticket_windows_from_panes)
+from churnlens.sources.store import stored
 
 ALERT_KEY = ["customer_id", "alert_type", "window_start"]
 
@@ -132,10 +131,10 @@ def detect_alerts(events: DataFrame, obs_start=None, obs_end=None, with_evidence
     """All three detectors over parsed events, one row per alert key.
 
     The events are reduced once to a pane table shared by the three detectors (and by the
-    observation bounds when they are not given), which is kept in memory or on local disk
-    for the job; it is far smaller than the events it summarises.
+    observation bounds when they are not given), which is
+    written once; it is far smaller than the events it summarises.
     """
-    panes = pane_table(events).persist(StorageLevel.MEMORY_AND_DISK)
+    panes = stored(pane_table(events), "panes")
     if obs_start is None or obs_end is None:
         lo, hi = observation_bounds(panes, "first_ts", "last_ts")
         obs_start = lo if obs_start is None else obs_start

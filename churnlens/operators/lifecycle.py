@@ -110,10 +110,12 @@ def merge_detected_alerts(stored: DataFrame, detected: DataFrame, as_of) -> Data
     open alert with an id derived from its key. Other stored alerts are unchanged.
 
     One full outer join on the key does all three cases, so the detections are computed
-    once. Stored alerts whose details carry no key join nothing and pass through.
+    once. Stored alerts whose details carry no key pass by the join.
     """
     t = _ts(as_of)
     keyed = stored.withColumn("_ws", stored_alert_window_start(F.col("details"))).withColumn("_stored", F.lit(True))
+    keyless = keyed.where(F.col("_ws").isNull())
+    keyed = keyed.where(F.col("_ws").isNotNull())
     det = detected.select(F.col("customer_id").alias("_d_customer"), F.col("alert_type").alias("_d_type"),
                           F.col("window_start").alias("_d_ws"), F.col("risk_score").alias("d_score"),
                           alert_details(detected).alias("d_details"))
@@ -124,7 +126,7 @@ def merge_detected_alerts(stored: DataFrame, detected: DataFrame, as_of) -> Data
     matched = is_stored & F.col("d_score").isNotNull()
     rose = matched & (F.col("d_score") > F.col("risk_score"))
     score = F.when(matched, F.greatest("risk_score", "d_score")).when(is_stored, F.col("risk_score")).otherwise(F.col("d_score"))
-    return joined.select(
+    merged = joined.select(
         F.when(is_stored, F.col("id")).otherwise(hashed_id(F.col("_d_customer"), F.col("_d_type"), F.col("_d_ws"))).alias("id"),
         F.when(is_stored, F.col("customer_id")).otherwise(F.col("_d_customer")).alias("customer_id"),
         F.when(is_stored, F.col("alert_type")).otherwise(F.col("_d_type")).alias("alert_type"),
@@ -134,6 +136,37 @@ def merge_detected_alerts(stored: DataFrame, detected: DataFrame, as_of) -> Data
         F.when(is_stored, F.col("status")).otherwise(F.lit("open")).alias("status"),
         F.when(is_stored, F.col("created_at")).otherwise(t).alias("created_at"),
         F.when(rose, t).when(is_stored, F.col("updated_at")).otherwise(F.lit(None)).cast("timestamp").alias("updated_at"))
+    return merged.unionByName(keyless.select(*merged.columns))
+
+
+def consolidate_alerts(alerts: DataFrame, interventions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge alerts that repeat one burst: same customer, type and window start.
+
+    Returns both tables. A burst keeps its lowest id (with that alert's details), highest
+    score with the severity of it, and earliest creation; it is closed if any of its alerts
+    was. ``merged_alerts`` counts them. Alerts without a readable window start stay alone and
+    unchanged. Interventions of merged alerts name the kept one.
+    """
+    key = ["customer_id", "alert_type", "_ws"]
+    keyed = alerts.withColumn("_ws", stored_alert_window_start(F.col("details")))
+    alone = F.when(F.col("_ws").isNull(), F.col("id")).alias("_alone")
+    first = F.min_by(F.struct("severity", "status", "details"), "id").alias("_first")
+    bursts = keyed.groupBy(*key, alone).agg(
+        F.min("id").alias("id"), F.max("risk_score").alias("risk_score"), first,
+        F.bool_or(F.col("status") == "closed").alias("_closed"), F.min("created_at").alias("created_at"),
+        F.max("updated_at").alias("updated_at"), F.count(F.lit(1)).alias("merged_alerts"))
+    several = F.col("merged_alerts") > 1
+    merged = bursts.select(
+        "id", "customer_id", "alert_type",
+        F.when(several, severity_for_score("risk_score")).otherwise(F.col("_first.severity")).alias("severity"),
+        "risk_score", F.col("_first.details").alias("details"),
+        F.when(F.col("_closed"), "closed").otherwise(F.col("_first.status")).alias("status"),
+        "created_at", "updated_at", "merged_alerts")
+    moved = (keyed.select("id", *key).join(bursts.where(several & F.col("_ws").isNotNull())
+                                           .select(*key, F.col("id").alias("_kept")), key)
+             .where(F.col("id") != F.col("_kept")).select(F.col("id").alias("alert_id"), "_kept"))
+    pointed = interventions.join(moved, "alert_id", "left").withColumn("alert_id", F.coalesce("_kept", "alert_id"))
+    return merged, pointed.select(*interventions.columns)
 
 
 # ---------------------------------------------------------------- reviewer commands
@@ -262,6 +295,19 @@ def intervention_id(alert_id: Column, action: Column, approved_by: Column) -> Co
     return hashed_id(F.lit("intervention"), alert_id, action, approved_by)
 
 
+def _unused_ids(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """``new`` without the rows that ``stored`` already holds (same id and alert). A row whose
+    id belongs to another alert, by a chance collision of hashes, gets a second one."""
+    owners = stored.select("id", F.col("alert_id").alias("_owner"))
+    order = Window.partitionBy("id").orderBy("alert_id", "action", "approved_by")
+    tried = new.withColumn("_turn", F.row_number().over(order)).join(owners, "id", "left")
+    known = F.col("_owner").eqNullSafe(F.col("alert_id"))
+    clash = F.col("_owner").isNotNull() | (F.col("_turn") > 1)
+    again = hashed_id(F.lit("second"), F.col("alert_id"), F.col("action"), F.col("approved_by"))
+    return (tried.where(~known).withColumn("id", F.when(clash, again).otherwise(F.col("id")))
+            .join(stored.select("id", "alert_id"), ["id", "alert_id"], "left_anti").select(*new.columns))
+
+
 def create_interventions(interventions: DataFrame, commands: DataFrame, as_of,
                          status: str = "pending") -> DataFrame:
     """Append one intervention per command (``alert_id``, ``action``, ``ai_reasoning``,
@@ -275,5 +321,5 @@ def create_interventions(interventions: DataFrame, commands: DataFrame, as_of,
         F.lit(status).alias("status"), F.lit(None).cast("string").alias("outcome"),
         (t if status == "approved" else F.lit(None)).cast("timestamp").alias("approved_at"),
         F.lit(None).cast("timestamp").alias("outcome_at"), t.alias("created_at"))
-    new = new.dropDuplicates(["id"]).join(interventions.select("id"), "id", "left_anti")
+    new = _unused_ids(new.dropDuplicates(["alert_id", "action", "approved_by"]), interventions)
     return interventions.select(*new.columns).unionByName(new)

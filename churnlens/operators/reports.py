@@ -117,8 +117,9 @@ def review_queue(interventions: DataFrame, alerts: DataFrame, accounts: DataFram
     """Pending interventions with alert and account facts, newest first (then id),
     numbered from 1."""
     joined = pending_reviews(interventions, alerts, accounts)
-    numbered = number_all(joined, [F.col("created_at").desc(), F.col("id").asc()], "position")
-    return numbered.select("position", "id", "alert_id", "action", "ai_reasoning", "approved_by",
+    # Only ids and times are sorted; the long texts join their numbers afterwards.
+    numbers = number_all(joined.select("id", "created_at"), [F.col("created_at").desc(), F.col("id").asc()], "position")
+    return joined.join(numbers.select("id", "position"), "id").select("position", "id", "alert_id", "action", "ai_reasoning", "approved_by",
                            "created_at", "alert_type", "severity", "risk_score", "customer_name", "mrr")
 
 

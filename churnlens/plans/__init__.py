@@ -26,6 +26,9 @@ def reference_sql(name: str) -> str:
     body = (_SQL_DIR / f"{name}.sql").read_text()
     ctes = [f"{s} AS (\n{(_SQL_DIR / f'{s}.sql').read_text().strip()}\n)"
             for s in _SHARED if s != name and s in body]
+    if ctes and body.startswith("WITH "):
+        ctes.append(body.removeprefix("WITH "))
+        return "WITH " + ",\n".join(ctes)
     return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
 
 

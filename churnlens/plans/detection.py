@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.operators import archive, detect, reports, windows
 from churnlens.sources import events as ev
-from churnlens.sources.store import job_table_path, write_table
+from churnlens.sources.store import job_table_path, stored, write_table
 from churnlens.sources.tables import read_table
 
 # Default evaluation instant for the time-relative detectors: the end of the observed month.
@@ -64,9 +64,9 @@ def detect_support_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_silent_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = _events(spark, tables_dir)
-    lo, hi = detect.observation_bounds(events)
-    return detect.detect_silent_churn(windows.login_windows(events), lo, hi).drop("evidence")
+    panes = stored(windows.pane_table(_events(spark, tables_dir)), "panes")
+    lo, hi = detect.observation_bounds(panes, "first_ts", "last_ts")
+    return detect.detect_silent_churn(windows.login_windows_from_panes(panes), lo, hi).drop("evidence")
 
 
 def detect_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,8 @@ def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid event as an event-log row, written as a table partitioned by month.
 
     The write replaces the table as a whole, so rerunning over the same topic gives the
-    same rows."""
+    same rows. Rows are gathered by month first, with busy months split over several tasks,
+    so that a month is a few large files."""
     messages = read_table(spark, tables_dir, "event_messages")
     log = archive.archive_events(ev.parse_events_with_broker_time(messages))
-    return write_table(log, job_table_path(spark, "archive_events", "event_log"), partition_by=["month"])
+    return write_table(log.hint("rebalance", F.col("month")), job_table_path(spark, "archive_events", "event_log"), partition_by=["month"])

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from churnlens.functions.ids import hashed_id
 from churnlens.operators import inference, lifecycle, prompts, reports, retrieval
 from churnlens.plans.detection import DEFAULT_AS_OF
-from churnlens.sources.store import JobTables, job_table_path, write_table
+from churnlens.plans.lifecycle import merge_detected_alerts
+from churnlens.sources.store import JobTables, job_table_path, latest_version, stored, write_table
 from churnlens.sources.tables import Tables
 
 
@@ -62,18 +63,24 @@ def reasoning_trace(spark: SparkSession, tables_dir: str, model_name: str = "loc
     t = Tables(spark, tables_dir)
     alerts = reports.open_alerts(t.alerts.withColumn("status", F.lit("open")), t.accounts)
     queries = prompts.alert_query_text(alerts)
-    search = retrieval.semantic_search(t.alert_vectors, t.knowledge_docs, 5)
+    auto = F.col("approved_by") == "auto"
+    reviewed = t.interventions.where(~auto).select("alert_id").distinct()
+    search = retrieval.semantic_search(t.alert_vectors.join(reviewed, "alert_id", "left_semi"), t.knowledge_docs, 5)
     facts = (alerts.select(F.col("id").alias("alert_id"), "alert_type", "severity", "risk_score", "customer_name")
              .join(queries.withColumnRenamed("id", "alert_id"), "alert_id")
              .join(_hits(search), "alert_id", "left"))
     rows = t.interventions.select("id", "alert_id", "approved_by", "ai_reasoning").join(facts, "alert_id")
     rows = rows.withColumn("confidence", prompts.confidence_of("ai_reasoning"))
-    auto = F.col("approved_by") == "auto"
     trace = F.when(auto, prompts.outreach_trace(model_name)).otherwise(prompts.reviewed_trace(rows))
     return rows.select("id", "alert_id", F.when(auto, "auto_outreach").otherwise("reviewed").alias("tier"),
                        trace.alias("trace"))
 
 
+def _with_request_keys(asks: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Prompts with a key that stays the same whenever an alert's draft is asked for again."""
+    return asks.join(alerts.select("id", F.concat_ws("/", "id", "customer_id").alias("request_key")), "id")
+
+
 def generate_text(spark: SparkSession, tables_dir: str, model_factory: Callable,
                   concurrency: int = 4) -> DataFrame:
     """Model replies for the outreach prompts, written once and read back."""
@@ -94,24 +101,24 @@ def auto_outreach(spark: SparkSession, tables_dir: str, model_factory: Callable,
     job = state or "auto_outreach"
     eligible = (reports.unhandled_alerts(reports.open_alerts(t.alerts, t.accounts), t.interventions)
                 .where(F.col("severity").isin(*reports.AUTO_SEVERITIES)))
-    replies = write_table(inference.generate_text(prompts.outreach_prompt(eligible), model_factory, concurrency),
+    replies = write_table(inference.generate_text(_with_request_keys(prompts.outreach_prompt(eligible), eligible),
+                                                    model_factory, concurrency),
                           job_table_path(spark, job, "replies"))
     done = replies.where(F.col("text").isNotNull()).join(
         eligible.select("id", "alert_type", "severity"), "id")
     commands = done.select(F.col("id").alias("alert_id"), F.col("text").alias("action"),
                            prompts.outreach_trace(model_name).alias("ai_reasoning"),
                            F.lit("auto").alias("approved_by"))
-    interventions = write_table(lifecycle.create_interventions(t.interventions, commands, as_of, status="approved"),
-                                job_table_path(spark, job, "interventions"))
+    write_table(lifecycle.create_interventions(t.interventions, commands, as_of, status="approved"),
+                job_table_path(spark, job, "interventions"))
     closed = t.alerts.join(done.select("id", F.lit(True).alias("_done")), "id", "left")
     is_done = F.coalesce(F.col("_done"), F.lit(False))
     write_table(closed.select(*[F.when(is_done, F.lit("closed")).otherwise(F.col(c)).alias(c) if c == "status"
                                 else F.when(is_done, _ts(as_of)).otherwise(F.col(c)).alias(c) if c == "updated_at"
                                 else F.col(c) for c in t.alerts.columns]),
                 job_table_path(spark, job, "alerts"))
-    new_ids = commands.select(lifecycle.intervention_id(F.col("alert_id"), F.col("action"), F.col("approved_by")).alias("id"))
-    return (interventions.join(new_ids, "id", "left_semi")
-            .select("alert_id", "action", "approved_by", "status", "created_at"))
+    return stored(commands.select("alert_id", "action", "approved_by", F.lit("approved").alias("status"),
+                                  _ts(as_of).cast("timestamp").alias("created_at")), "outreach")
 
 
 def recommend_interventions(spark: SparkSession, tables_dir: str, model_factory: Callable,
@@ -129,7 +136,7 @@ def recommend_interventions(spark: SparkSession, tables_dir: str, model_factory:
     vectors = t.alert_vectors.join(eligible.select(F.col("id").alias("alert_id")), "alert_id", "left_semi")
     search = retrieval.semantic_search(vectors, t.knowledge_docs, 5)
     contexts = retrieval.knowledge_context(vectors, search, t.knowledge_docs)
-    asks = prompts.recommendation_prompt(eligible, contexts)
+    asks = _with_request_keys(prompts.recommendation_prompt(eligible, contexts), eligible)
     replies = write_table(inference.generate_text(asks, model_factory, concurrency),
                           job_table_path(spark, job, "replies"))
     facts = (eligible.select("id", "alert_type", "severity", "risk_score", "customer_name")
@@ -140,6 +147,7 @@ def recommend_interventions(spark: SparkSession, tables_dir: str, model_factory:
     commands = done.select(F.col("id").alias("alert_id"), F.col("text").alias("action"),
                            prompts.reviewed_trace(done).alias("ai_reasoning"),
                            F.lit("pending_human_review").alias("approved_by"), "confidence")
+    commands = stored(commands, "recommendations")
     write_table(lifecycle.create_interventions(t.interventions, commands.drop("confidence"), as_of),
                 job_table_path(spark, job, "interventions"))
     return commands.select("alert_id", "action", "confidence", "approved_by",
@@ -151,10 +159,10 @@ def embed_texts(spark: SparkSession, tables_dir: str, model_factory: Callable) -
 
 
 def build_knowledge_base(spark: SparkSession, tables_dir: str, model_factory: Callable,
-                         stored: DataFrame | None = None, more: DataFrame | None = None,
+                         known: DataFrame | None = None, more: DataFrame | None = None,
                          dim: int = inference.EMBEDDING_DIM) -> DataFrame:
     """Embed the corpus and store it as the retrieval table: one row per distinct content
-    (exact text), the lowest id kept; content already in ``stored`` is skipped, so a rerun
+    (exact text), the lowest id kept; content already in ``known`` is skipped, so a rerun
     over the stored table adds nothing. ``more`` holds further documents (``category``,
     ``content``), such as retained cases. A vector of another size than ``dim`` fails the job."""
     docs = Tables(spark, tables_dir).knowledge_docs.select("id", "content", "category", "metadata", "created_at")
@@ -165,12 +173,12 @@ def build_knowledge_base(spark: SparkSession, tables_dir: str, model_factory: Ca
     keyed = docs.withColumn("_k", F.sha2(F.col("content"), 256))
     first = keyed.groupBy("_k").agg(F.min("id").alias("id"))
     distinct = keyed.join(first, ["_k", "id"], "left_semi").dropDuplicates(["_k"])
-    if stored is not None:
-        distinct = distinct.join(stored.select(F.sha2(F.col("content"), 256).alias("_k")), "_k", "left_anti")
+    if known is not None:
+        distinct = distinct.join(known.select(F.sha2(F.col("content"), 256).alias("_k")), "_k", "left_anti")
     rows = distinct.select("id", "content", "category",
                            inference.embed_column("content", model_factory, dim).alias("embedding"),
                            "metadata", "created_at")
-    out = rows if stored is None else stored.select(*rows.columns).unionByName(rows)
+    out = rows if known is None else known.select(*rows.columns).unionByName(rows)
     return write_table(out, job_table_path(spark, "build_knowledge_base", "knowledge_docs"))
 
 
@@ -196,11 +204,62 @@ def embed_alerts(spark: SparkSession, tables_dir: str, model_factory: Callable,
 def outcomes_to_knowledge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retained intervention cases as past-case knowledge documents, ready for
     :func:`build_knowledge_base`."""
-    t = Tables(spark, tables_dir)
+    return _past_cases(Tables(spark, tables_dir)).select("source_id", "category", "content")
+
+
+def _past_cases(t: Tables) -> DataFrame:
     history = reports.intervention_history(t.interventions, t.alerts, t.accounts).where(F.col("outcome") == "retained")
     rows = (history.select("id", "alert_type", "severity", "customer_id")
             .join(t.accounts.select(F.col("id").alias("customer_id"), "plan"), "customer_id")
             .join(t.interventions.select("id", "action"), "id"))
     content = F.format_string("Past case: %s alert (%s severity) on the %s plan; the customer was retained. "
                               "Action taken: %s", F.col("alert_type"), F.col("severity"), F.col("plan"), F.col("action"))
-    return rows.select(F.col("id").alias("source_id"), F.lit("past_case").alias("category"), content.alias("content"))
+    return rows.select(F.col("id").alias("source_id"), F.lit("past_case").alias("category"), content.alias("content"),
+                       "alert_type", "severity", "plan", "action")
+
+
+def learn_from_outcomes(spark: SparkSession, tables_dir: str, model_factory: Callable, as_of=DEFAULT_AS_OF,
+                        state: str | None = None) -> DataFrame:
+    """Add retained cases to the knowledge base, so that later recommendations can retrieve them.
+
+    Cases that agree in alert type, severity, plan and action are one document, named by the
+    lowest intervention id. A run with the ``state`` of an earlier one adds only new cases. A
+    case takes a negative id, made from its intervention's, so it never meets a document's.
+    """
+    t, job = JobTables(spark, tables_dir, state), state or "learn_from_outcomes"
+    path = job_table_path(spark, job, "knowledge_docs")
+    if state and latest_version(spark, path):
+        base = t.knowledge_docs
+    else:
+        base = build_knowledge_base(spark, tables_dir, model_factory).select(
+            "*", F.lit("document").alias("origin"), F.col("id").alias("source_id"))
+    case = ["alert_type", "severity", "plan", "action"]
+    key = F.sha2(F.to_json(F.struct(*case), {"ignoreNullFields": "false"}), 256)
+    cases = _past_cases(t).withColumn("metadata", F.to_json(F.struct(key.alias("case"))))
+    first = cases.groupBy("metadata").agg(F.min("source_id").alias("source_id"))
+    new = (cases.join(first, ["metadata", "source_id"], "left_semi")
+           .join(base.where("origin = 'case'").select("metadata"), "metadata", "left_anti"))
+    rows = new.select((-1 - F.col("source_id")).alias("id"), "content", "category",
+                      inference.embed_column("content", model_factory).alias("embedding"), "metadata",
+                      _ts(as_of).cast("timestamp").alias("created_at"), F.lit("case").alias("origin"), "source_id")
+    return write_table(base.select(*rows.columns).unionByName(rows), path).select(
+        "origin", "source_id", "id", "category", "content", "embedding")
+
+
+def recover(spark: SparkSession, tables_dir: str, writer: Callable, embedder: Callable, as_of, state: str) -> None:
+    """One whole recovery run: refresh the alerts from the events, give new ones a query vector,
+    and draft an intervention for every unhandled alert. It builds on the tables of earlier runs
+    with the same ``state``, so a later run drafts only what is new or failed before."""
+    merge_detected_alerts(spark, tables_dir, as_of, state)
+    embed_alerts(spark, tables_dir, embedder, as_of=as_of, state=state)
+    auto_outreach(spark, tables_dir, writer, as_of, state=state)
+    recommend_interventions(spark, tables_dir, writer, as_of, state=state)
+
+
+def handled_alerts(spark: SparkSession, tables_dir: str, state: str) -> DataFrame:
+    """The alerts of ``state``, each with the intervention that its runs drafted, if any."""
+    t, before = JobTables(spark, tables_dir, state), Tables(spark, tables_dir)
+    drafted = t.interventions.join(before.interventions.select("id"), "id", "left_anti").select(
+        F.col("alert_id").alias("id"), "approved_by", F.col("created_at").alias("handled_at"))
+    return t.alerts.select("id", "customer_id", "alert_type", "severity", "risk_score", "status", "created_at").join(
+        drafted, "id", "left")

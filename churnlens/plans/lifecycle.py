@@ -10,7 +10,7 @@ from churnlens.functions.ids import hashed_id
 from churnlens.operators import detect, lifecycle, quality
 from churnlens.plans.detection import DEFAULT_AS_OF
 from churnlens.sources import events as ev
-from churnlens.sources.store import job_table_path, write_table
+from churnlens.sources.store import JobTables, job_table_path, write_table
 from churnlens.sources.tables import Tables, read_table
 
 INTERVENTION_COLUMNS = ["id", "alert_id", "action", "approved_by", "status", "outcome",
@@ -33,12 +33,13 @@ def seed_accounts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     return upsert_accounts(spark, tables_dir, as_of, job="seed_accounts", keep_updated_at=True)
 
 
-def merge_detected_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def merge_detected_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                          state: str | None = None) -> DataFrame:
     """Detect alerts from the topic and upsert them into the stored alerts by key."""
-    t = Tables(spark, tables_dir)
+    t = JobTables(spark, tables_dir, state)
     detected = detect.detect_alerts(ev.parse_events(t.event_messages), with_evidence=True)
     merged = lifecycle.merge_detected_alerts(t.alerts, detected, as_of)
-    stored = write_table(merged, job_table_path(spark, "merge_detected_alerts", "alerts"))
+    stored = write_table(merged, job_table_path(spark, state or "merge_detected_alerts", "alerts"))
     return stored.select("id", "customer_id", "alert_type", "severity", "risk_score", "status",
                          "created_at", "updated_at")
 
@@ -71,6 +72,16 @@ def batch_alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(alerts, job_table_path(spark, "batch_alert_backfill", "alerts"))
 
 
+def consolidate_alerts(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Merge stored alerts that repeat one burst, so that no customer is contacted twice for it;
+    interventions then name the alert that is kept."""
+    t, job = JobTables(spark, tables_dir, state), state or "consolidate_alerts"
+    alerts, interventions = lifecycle.consolidate_alerts(t.alerts, t.interventions)
+    write_table(interventions, job_table_path(spark, job, "interventions"))
+    return write_table(alerts, job_table_path(spark, job, "alerts")).select(
+        "id", "customer_id", "alert_type", "severity", "risk_score", "status", "created_at", "merged_alerts")
+
+
 def close_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     out = write_table(lifecycle.close_alerts(t.alerts, t.review_actions),

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import reports
+from churnlens.operators import detect, reports, reviews
+from churnlens.sources import events as ev
 from churnlens.sources.tables import Tables
 
 
@@ -96,3 +97,21 @@ def intervention_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outcome_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.outcome_metrics(reports.intervention_history(t.interventions, t.alerts, t.accounts))
+
+
+def _first_copies(t: Tables) -> DataFrame:
+    return detect.dedupe_events(ev.parse_events_with_broker_time(t.event_messages))
+
+
+def account_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's events, alerts and interventions in order, for account reviews."""
+    t = Tables(spark, tables_dir)
+    history = reports.intervention_history(t.interventions, t.alerts, t.accounts).join(
+        t.interventions.select("id", "approved_by"), "id")
+    return reviews.account_timeline(_first_copies(t), t.alerts, history, t.accounts)
+
+
+def intervention_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether customers changed their behaviour after an intervention."""
+    t = Tables(spark, tables_dir)
+    return reviews.intervention_effect(_first_copies(t), reports.intervention_history(t.interventions, t.alerts, t.accounts))

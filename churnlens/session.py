@@ -32,13 +32,16 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``, else the context's checkpoint directory; a job never
-    picks a machine-local folder on its own.
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint directory. A session that
+    runs on one machine may leave both unset and uses its warehouse folder; on a cluster that
+    is an error, as a job never picks a machine-local folder on its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")

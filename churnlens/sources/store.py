@@ -7,9 +7,11 @@ a job can read the table it is about to replace, and a failed write changes noth
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.session import output_root
+from churnlens.session import checkpoint_root, output_root
 from churnlens.sources.tables import Tables
 
 
@@ -62,6 +64,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return spark.read.parquet(version)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to the shared checkpoint folder and return a scan of it.
+
+    For results that several steps read: none of them repeats the work, and losing an executor
+    loses nothing.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class JobTables(Tables):
     """The tables of a folder, with those that earlier runs under ``state`` wrote in their place.
 

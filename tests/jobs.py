@@ -24,12 +24,13 @@ JOBS = {
 for _name in ["open_alerts", "top_alerts", "filter_alerts", "route_alerts", "unhandled_alerts",
               "review_queue", "alert_stats", "mrr_at_risk", "kpi_summary", "alert_display_rows",
               "intervention_previews", "account_lookup", "accounts_by_plan", "high_value_accounts",
-              "account_risk_summary", "intervention_history", "outcome_metrics"]:
+              "account_risk_summary", "intervention_history", "outcome_metrics",
+              "account_timeline", "intervention_effect"]:
     JOBS[_name] = getattr(reports, _name)
 
 for _name in ["upsert_accounts", "seed_accounts", "close_alerts", "approve_interventions",
               "record_outcomes", "apply_review_actions", "constraint_violations",
-              "knowledge_duplicates", "merge_detected_alerts", "batch_alert_backfill"]:
+              "knowledge_duplicates", "merge_detected_alerts", "consolidate_alerts", "batch_alert_backfill"]:
     JOBS[_name] = getattr(lifecycle, _name)
 
 for _name in ["dead_letter_events", "replay_batch", "apply_replay_results", "dead_letter_stats",
