@@ -20,6 +20,11 @@ def job_table_path(spark: SparkSession, job: str, table: str) -> str:
     return f"{output_root(spark)}/{job}/{table}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """Version numbers under ``path`` and whether each is complete."""
     jvm = spark.sparkContext._jvm
