@@ -11,9 +11,10 @@ import numpy as np
 
 END_ID = 2
 # Both tokenizers start a new piece where white space begins, and where a run of Latin letters
-# meets ASCII punctuation other than an apostrophe. A text with unusual white space, or one that
-# may hold a special token, is encoded in one go.
-_CHUNK = re.compile(r"[ \n\t\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[ \n\t\r,.;:!?|$%&*#]|$)|[^ \n\t\r]+)"
+# meets ASCII punctuation other than an apostrophe. The letter İ is no part of such runs: in lower
+# case it ends in a combining dot, which joins the punctuation. A text with unusual white space,
+# or one that may hold a special token, is encoded in one go.
+_CHUNK = re.compile(r"[ \n\t\r]*(?:[A-Za-zÀ-ÖØ-öø-įı-ɏ]+(?=[ \n\t\r,.;:!?|$%&*#]|$)|[^ \n\t\r]+)"
                     r"|[ \n\t\r]+")
 _WHOLE = re.compile(r"<\||[^\S \n\t\r]")
 

@@ -93,7 +93,7 @@ def test_cached_ids_equal_whole_text_ids(name):
     from tokenizers import Tokenizer
     whole, cached = Tokenizer.from_file(tokenizer(name)), CachedEncoder(tokenizer(name), cache_size=50)
     random = np.random.default_rng(3)
-    signs = [*"abzé ,.'!|-#1\n\t", "  ", " I'll", "ß", "Σ", "\u0301", "\r\n", "\u00a0", "\u3000", "日本"]
+    signs = [*"abzéİ ,.'!|-#1\n\t", "  ", " I'll", "ß", "Σ", "\u0301", "\r\n", "\u00a0", "\u3000", "日本"]
     for text in ["".join(random.choice(signs, 30)) for _ in range(400)] + ODD:
         ids = whole.encode(text or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == ids, repr(text)
