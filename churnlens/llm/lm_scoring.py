@@ -1,4 +1,11 @@
-"""Scoring documents by the cross-entropy difference of two matched n-gram models."""
+"""Scoring documents by the cross-entropy difference of two matched word-pair models.
+
+The table of all words and word pairs grows with the corpus and is never in one place. Documents
+are dealt into blocks. Each block lists its distinct n-grams, sorted by hash and cut into parts;
+whoever has a part of all lists adds up the counts and answers every block; and a block scores
+its documents with the answers. So an n-gram costs one entry for each block that holds it,
+however common it is.
+"""
 
 from __future__ import annotations
 
@@ -6,107 +13,180 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
-SYMBOLS = 64
-ORDER = 4
-BOUNDARY = 0
+BLOCK_BYTES = 8 << 20
+PART_BYTES = 64 << 20
+LEAST_PARTS = 256
+SPACE, IN_WORD, ALONE, CONTINUED = range(4)
+FACTOR = 0x9E3779B97F4A7C15
+ONE = np.uint64(1)
 
 
-def _alphabet() -> np.ndarray:
-    """The symbol of each byte: both models share these as their vocabulary.
+def _kinds() -> np.ndarray:
+    """What each byte of UTF-8 is to a word.
 
-    Letters lose their case. Digits are one symbol, as are white space with control bytes, the
-    lead bytes of longer characters, brackets, and rare signs; the other bytes of longer
-    characters share what is left.
+    Words are runs of digits and of letters up to U+07FF, such as Latin, Greek, Cyrillic, Hebrew
+    and Arabic ones. Signs, and characters of the later scripts, many of which leave no spaces
+    between words, stand alone.
     """
-    symbol = np.ones(256, np.uint32)
-    symbol[list(string.punctuation.encode())] = 4
-    symbol[list(string.digits.encode())] = 2
-    symbol[0xC0:] = 3
-    symbol[list(b"()[]{}<>")] = 5
-    letters, marks = string.ascii_lowercase.encode(), b".,;:!?'\"-"
-    symbol[list(letters)] = symbol[list(letters.upper())] = np.arange(6, 32)
-    symbol[list(marks)] = np.arange(32, 32 + len(marks))
-    first = 32 + len(marks)
-    symbol[0x80:0xC0] = first + np.arange(64) % (SYMBOLS - first)
-    return symbol
-
-
-ALPHABET = _alphabet()
-
-
-def ngrams(text: str | None) -> np.ndarray:
-    """One code for each token of the text, holding it and the ones before, and one for its end."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    x = np.concatenate(([BOUNDARY] * (ORDER - 1), ALPHABET[data], [BOUNDARY])).astype(np.uint32)
-    codes = np.zeros(len(data) + 1, np.uint32)
-    for at in range(ORDER):
-        codes = codes * SYMBOLS + x[at:at + len(codes)]
-    return codes
-
-
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``code`` and ``n`` over every ``text``; each task sends on one row per distinct n-gram."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** ORDER, np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, ngrams(text), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["code", "n"])
+    kind = np.full(256, ALONE, np.uint8)
+    kind[:33] = kind[127] = SPACE
+    kind[list((string.ascii_letters + string.digits).encode())] = IN_WORD
+    kind[0x80:0xC0] = CONTINUED
+    kind[0xC3:0xE0] = IN_WORD
+    return kind
+
+
+KINDS = _kinds()
+VALUES = np.random.default_rng(5).integers(1, 2 ** 63, 257, np.uint64)
+END = VALUES[256]
+VALUES = np.where(KINDS == SPACE, np.uint64(0), VALUES[:256])
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each token, one for the end of each text included, and tokens per text."""
+    parts = [(t or "").encode("utf-8", "replace") for t in texts]
+    data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
+    ends = np.cumsum([len(p) + 1 for p in parts]) - 1
+    kind = np.concatenate(([SPACE, SPACE], KINDS[data]))
+    before = (kind[1:-1] == IN_WORD) | (kind[1:-1] == CONTINUED) & (kind[:-2] == IN_WORD)
+    first = (kind[2:] == ALONE) | (kind[2:] == IN_WORD) & ~before
+    first[ends] = True
+    starts = np.flatnonzero(first)
+    # A polynomial over the bytes of each token: space adds nothing, so it may follow the token.
+    cuts = np.concatenate(([0], starts))
+    place = np.arange(len(data)) - np.repeat(cuts, np.diff(cuts, append=len(data)))
+    powers = np.multiply.accumulate(np.full(int(place.max()) + 1, FACTOR, np.uint64))
+    values = VALUES[data]
+    values[ends] = END
+    return (_mixed(np.add.reduceat(values * powers[place], starts)),
+            np.diff(np.searchsorted(starts, ends, "right"), prepend=0))
+
+
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each token (even) and of it with the one before (odd), and tokens per text.
+
+    The token before the first one of a text is an end.
+    """
+    found, size, at = [], 0, 0
+    for k, text in enumerate(texts):
+        size += len(text or "")
+        if size >= 1 << 19 or k == len(texts) - 1:
+            found.append(_tokens(texts[at:k + 1]))
+            size, at = 0, k + 1
+    words = np.concatenate([w for w, _ in found]) & ~ONE
+    pairs = _mixed(np.roll(words, 1) * np.uint64(FACTOR) + words) | ONE
+    return words, pairs, np.concatenate([n for _, n in found])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, as runs of zeros compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    return (texts.select("text").mapInArrow(count, "code int, n long")
-            .groupBy("code").agg(F.sum("n").alias("n")))
 
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
-def losses(counts: DataFrame, prior: float = 50.0) -> np.ndarray:
-    """Nats lost on each n-gram by a model that backs off to ever shorter ones.
 
-    The table has one number for each of the ``SYMBOLS ** ORDER`` n-grams (64 MB), whatever the
-    size of the corpus.
+def _counted(texts: list[str | None], block: int | None, parts: int) -> pa.Table:
+    """The distinct n-grams of the texts with their counts, one row for each part of all hashes."""
+    words, pairs, _ = ngrams(texts)
+    grams, counts = np.unique(np.concatenate((words, pairs)), return_counts=True)
+    part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+    pieces = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.table({
+        "part": pa.array(range(parts), pa.int32()), "block": pa.array([block] * parts, pa.int64()),
+        "grams": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
+        "counts": pa.array([_packed(counts[p]) for p in pieces], pa.binary())})
+
+
+def _answered(lists: pa.Table) -> pa.Table:
+    """For each block's list of one part: how often all documents and all target texts have its n-grams.
+
+    Every block hears from every part, and so learns the totals too.
     """
-    n = np.zeros(SYMBOLS ** ORDER)
-    rows = counts.toPandas()
-    n[rows.code.to_numpy()] = rows.n.to_numpy()
-    orders = [n.reshape((SYMBOLS,) * ORDER)]
-    while orders[0].ndim > 1:
-        orders.insert(0, orders[0].sum(0))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for count in orders:
-        context = count.sum(-1, keepdims=True) + prior
-        count += prior * chance
-        count /= context
-        chance = count
-    np.log(n, out=n)
-    return -n.astype(np.float32)
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+    blocks = lists["block"].to_pylist()
+    pieces = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in lists["grams"].to_pylist()]
+    counts = np.concatenate([_unpacked(x) for x in lists["counts"].to_pylist()])
+    cuts = np.cumsum([0, *map(len, pieces)])
+    grams, which = np.unique(np.concatenate(pieces), return_inverse=True)
+    targeted = np.repeat([b is None for b in blocks], np.diff(cuts))
+    sums = [np.bincount(which, counts * own, len(grams)) for own in (targeted, ~targeted)]
+    word = grams & ONE == 0
+    rows = [(b, *(_packed(s[which[cuts[k]:cuts[k + 1]]]) for s in sums))
+            for k, b in enumerate(blocks) if b is not None]
+    return pa.table({
+        "block": pa.array([r[0] for r in rows], pa.int64()),
+        "part": pa.array(lists["part"].to_pylist()[:len(rows)], pa.int32()),
+        "target": pa.array([r[1] for r in rows], pa.binary()),
+        "background": pa.array([r[2] for r in rows], pa.binary()),
+        "totals": pa.array([[int(word.sum()), *(int(s[word].sum()) for s in sums)]] * len(rows), pa.list_(pa.int64()))})
+
+
+def _scored(docs: pa.Table, answers: pa.Table, prior: float) -> pa.Table:
+    words, pairs, sizes = ngrams(docs["text"].to_pylist())
+    grams, which = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+    answers = answers.sort_by("part")
+    vocabulary, *totals = np.sum(answers["totals"].to_pylist(), axis=0).tolist()
+    firsts = np.cumsum(sizes) - sizes
+    found = {"doc_id": docs["doc_id"], "n_tokens": pa.array(sizes, pa.int64())}
+    # Every text has one end, so that ends are counted as often as they come before a first token.
+    for name, total in zip(("target", "background"), totals):
+        n = np.concatenate([_unpacked(x) for x in answers[name].to_pylist()]).astype(np.float64)[which]
+        word, pair = n[:len(words)], n[len(words):]
+        chance = (pair + prior * (word + 1) / (total + vocabulary)) / (np.roll(word, 1) + prior)
+        found[f"{name}_loss"] = pa.array(np.add.reduceat(-np.log(chance), firsts) / sizes)
+    return pa.table(found)
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, prior: float = 50.0) -> DataFrame:
     """How much more like ``target`` than like ``docs`` as a whole each document reads.
 
-    Two character n-gram models with one vocabulary and one smoothing are counted over every
-    ``text`` of ``target`` and of ``docs``. Returns ``doc_id``, ``n_tokens``, ``target_loss``
+    Two models of words and word pairs with one vocabulary and one smoothing are counted over
+    every ``text`` of ``target`` and of ``docs``. The chance of a word after another one backs
+    off to that of the word with the weight of ``prior`` sightings, and each word of the
+    vocabulary counts once more than seen. Returns ``doc_id``, ``n_tokens``, ``target_loss``
     and ``background_loss`` (nats per token) and their ``difference``; the lower, the closer to
     the target. A null or empty text has only its end as a token. Without target texts that
     model is uniform. Rows are scored one by one, and other columns are ignored.
     """
-    # Two tables of fixed size.
-    shared = docs.sparkSession.sparkContext.broadcast(
-        [losses(ngram_counts(target)), losses(ngram_counts(docs))])
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        models = shared.value
-        for texts in batches:
-            rows = []
-            for text in texts:
-                codes = ngrams(text)
-                rows.append((len(codes), *(float(m[codes].mean(dtype=np.float64)) for m in models)))
-            yield pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"])
-
-    found: Column = score("text")
-    return (docs.select("doc_id", found.alias("s")).select("doc_id", "s.*")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, size // PART_BYTES)
+
+    def count_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, held = [], 0
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                texts.append(text)
+                held += len(text or "") + 1
+                if held >= BLOCK_BYTES:
+                    yield from _counted(texts, None, parts).to_batches()
+                    texts, held = [], 0
+        if texts:
+            yield from _counted(texts, None, parts).to_batches()
+
+    def count(block: pa.Table) -> pa.Table:
+        return _counted(block["text"].to_pylist(), block["block"][0].as_py(), parts)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        return _scored(texts, answers, prior)
+
+    lists = "part int, block long, grams binary, counts binary"
+    blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
+                         .alias("block")).groupBy("block")
+    answers = (blocks.applyInArrow(count, lists).union(target.select("text").mapInArrow(count_target, lists))
+               .groupBy("part").applyInArrow(
+                   _answered, "block long, part int, target binary, background binary, totals array<long>"))
+    columns = StructType([*docs.select("doc_id").schema]).add("n_tokens", "long").add(
+        "target_loss", "double").add("background_loss", "double")
+    return (blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
             .withColumn("difference", F.col("target_loss") - F.col("background_loss")))

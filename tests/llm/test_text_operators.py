@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from churnlens.llm import language_id, toxicity
 from churnlens.llm.decontamination import contamination
-from churnlens.llm.lm_scoring import cross_entropy_difference
+from churnlens.llm.lm_scoring import cross_entropy_difference, ngrams
 from churnlens.llm.packing import pack, write_buckets
 from churnlens.llm.sharding import shard_by_bytes
 from churnlens.llm.simhash import fingerprint, near_copies
@@ -197,3 +197,36 @@ def test_scores_favour_texts_like_the_target(spark):
     assert max(got[k].difference for k in range(40)) < min(got[k].difference for k in range(40, 80))
     assert len(got) == 80 + len(ODD) and got[80].n_tokens == 1
     assert cross_entropy_difference(docs.limit(0), target.limit(0)).count() == 0
+
+
+def test_scores_equal_models_counted_one_by_one(spark):
+    random = np.random.default_rng(10)
+    texts = [prose(random, int(n)) for n in random.integers(1, 80, 60)]
+    texts += ["а е н 12 34", "т ч я 56 78", "日本語。", "a,b", None, "", texts[0]]
+    targets = [prose(random, 30) for _ in range(9)] + ["т ч я 56 78", None]
+
+    def split(text):
+        return re.findall(r"[^\W\u0800-\uffff]+|[^\w\s]|[\u0800-\uffff]", text or "") + ["</s>"]
+
+    vocabulary = {w for t in texts + targets for w in split(t)}
+    expected = []
+    for corpus in (targets, texts):
+        words, pairs = Counter(), Counter()
+        for tokens in map(split, corpus):
+            words.update(tokens)
+            pairs.update(zip(["</s>", *tokens], tokens))
+        expected.append([np.mean([-np.log(
+            (pairs[v, w] + 50 * (words[w] + 1) / (words.total() + len(vocabulary))) / (words[v] + 50))
+            for v, w in zip(["</s>", *split(t)], split(t))]) for t in texts])
+    got = {r.doc_id: r for r in cross_entropy_difference(documents(spark, texts), documents(spark, targets)).collect()}
+    assert [got[k].n_tokens for k in range(len(texts))] == [len(split(t)) for t in texts]
+    assert np.allclose([got[k].target_loss for k in range(len(texts))], expected[0])
+    assert np.allclose([got[k].background_loss for k in range(len(texts))], expected[1])
+    assert got[61].difference < got[60].difference
+
+
+def test_distinct_ngrams_grow_with_the_text():
+    random = np.random.default_rng(12)
+    found = [len(np.unique(np.concatenate(ngrams([str(n) for n in random.integers(0, 10 ** 9, size)])[:2])))
+             for size in (50_000, 200_000)]
+    assert found[1] > 3.9 * found[0]
