@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,8 @@ class ByteNetwork:
     """Filters of several widths over bytes, their maxima over the window, and a softmax.
 
     ``tables[o]`` holds what a byte at offset ``o`` of a filter adds to it; wider filters come
-    first, so that later offsets touch only the leading columns.
+    first, so that later offsets touch only the leading columns. Where ``UNDETERMINED`` is one of
+    the languages, a text is that only with a chance above ``doubt``.
     """
 
     languages: list[str]
@@ -41,6 +43,7 @@ class ByteNetwork:
     bias: np.ndarray
     out: np.ndarray
     out_bias: np.ndarray
+    doubt: float = 0.0
 
     @classmethod
     def fresh(cls, languages: list[str], random: np.random.Generator) -> "ByteNetwork":
@@ -111,18 +114,56 @@ def fit(texts: list[str], languages: list[str], rounds: int = 6, batch: int = 64
     return network
 
 
-def train(labelled: DataFrame, per_language: int = 1500, excerpt: int = 1000) -> ByteNetwork | None:
+def strange(texts: list[str], random: np.random.Generator) -> list[str]:
+    """Counterparts of the texts in no language, each as long as its original.
+
+    In turn: the characters in another order, random letters, random signs and digits among
+    letters, and random characters of one script.
+    """
+    plain = [*string.ascii_lowercase, *"   "]
+    signs = [*2 * (string.punctuation + string.digits), *string.ascii_letters, *"    "]
+    made = []
+    for k, text in enumerate(texts):
+        script = [*map(chr, int(random.integers(0xA0, 0xD700)) + np.arange(80)), *" " * 14]
+        made.append("".join(random.permutation([*text]) if k % 4 == 0 else
+                            random.choice([plain, signs, script][k % 4 - 1], len(text))))
+    return made
+
+
+def train_with_doubt(excerpts: list[str], languages: list[str], lost: float = 0.001) -> ByteNetwork:
+    """A network that also knows texts in no language, as ``UNDETERMINED``.
+
+    Every fifth excerpt is held out. The chance above which a text counts as undetermined is set
+    so that at most the share ``lost`` of those would, and is never below 0.9.
+    """
+    random = np.random.default_rng(12)
+    known = [k for k in range(len(excerpts)) if k % 5] or [0]
+    some = random.permutation(known)[:max(1, len(known) // len(set(languages)))]
+    made = strange([excerpts[k] for k in some], random)
+    network = fit([*(excerpts[k] for k in known), *made],
+                  [*(languages[k] for k in known), *[UNDETERMINED] * len(made)])
+    at = network.languages.index(UNDETERMINED)
+    held = [network.chances(windows(text)).mean(0)[at]
+            for text, name in zip(excerpts[::5], languages[::5]) if name != UNDETERMINED]
+    network.doubt = max([0.9, *np.quantile(held, [1 - lost], method="higher")] if held else [0.9])
+    return network
+
+
+def train(labelled: DataFrame, per_language: int = 1500, excerpt: int = 1000,
+          doubt: bool = False) -> ByteNetwork | None:
     """Fit on at most ``per_language`` rows of each ``lang``, one excerpt of each ``text``.
 
     The excerpt starts at a place set by the text's hash and has at most ``excerpt``
     characters. Rows with a null language, or a text without letters, are left out; without
-    any other row there is no model (None).
+    any other row there is no model (None). With ``doubt`` the network also tells texts that are
+    in none of the languages.
     """
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1) + 1
     parts = (labelled.where(F.col("lang").isNotNull() & has_letters("text"))
              .select("lang", F.substring("text", place.cast("int"), F.lit(excerpt)).alias("part")))
     rows = bounded_sample(parts, "lang", "part", per_language).orderBy("lang", "part").collect()
-    return fit([r.part for r in rows], [r.lang for r in rows]) if rows else None
+    learn = train_with_doubt if doubt else fit
+    return learn([r.part for r in rows], [r.lang for r in rows]) if rows else None
 
 
 def has_letters(text: str) -> Column:
@@ -134,6 +175,7 @@ def language(network: ByteNetwork | None, text: str = "text") -> Column:
     """``struct<lang string, score double>`` for the whole text, as the mean over its windows.
 
     A text that is null or has no letter, or any text without a model, is ``und`` with score 0.
+    A network trained with doubt also gives ``und`` to texts in none of its languages.
     """
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -151,6 +193,7 @@ def language(network: ByteNetwork | None, text: str = "text") -> Column:
 def _predictions(network: ByteNetwork, texts: pd.Series, at_once: int = 512) -> Iterator[tuple[str, float]]:
     """Windows of many short texts go through the network together."""
     held, count = [], 0
+    unsure = [k for k, name in enumerate(network.languages) if name == UNDETERMINED]
     for at, text in enumerate(texts):
         held.append(windows(text or ""))
         count += len(held[-1])
@@ -159,5 +202,6 @@ def _predictions(network: ByteNetwork, texts: pd.Series, at_once: int = 512) ->
             firsts = np.cumsum([0, *(len(w) for w in held[:-1])])
             means = np.add.reduceat(chances, firsts) / np.array([len(w) for w in held])[:, None]
             for row in means:
+                row[unsure] *= row[unsure] > network.doubt
                 yield network.languages[int(row.argmax())], min(1.0, float(row.max()))
             held, count = [], 0

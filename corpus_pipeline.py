@@ -26,8 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents with a recognised language; texts that are null or have no letters go."""
-    return docs.where(language_id.language(language_id.train(docs))["lang"] != language_id.UNDETERMINED)
+    """Keep documents in one of the languages that ``lang`` names; null texts go.
+
+    Where no document names a language there is none to learn, and all texts with letters stay.
+    """
+    network = language_id.train(docs, doubt=True)
+    if network is None:
+        return docs.where(language_id.has_letters("text"))
+    return docs.where(language_id.language(network)["lang"] != language_id.UNDETERMINED)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
