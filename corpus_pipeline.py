@@ -1,15 +1,16 @@
 """From raw documents to packed training sequences, in stages that are each stored.
 
 A stage takes the session, the documents its predecessor kept and the folder of tables. All
-but the last return the documents they keep, with every column. A row whose id repeats counts
-as the same document. ``run`` writes each stage to the cluster's shared folder and reads it
-back, so lost executors never repeat an earlier stage. What a stage drops grows with the
-documents, so those joins are sort-merge joins at every size.
+but the last return the documents they keep, with every column. Near-copies are told apart row
+by row; for decontamination, rows with the same id are one document. ``run`` writes each stage
+to the cluster's shared folder and reads it back, so lost executors never repeat an earlier
+stage. What a stage drops grows with the documents, so those joins are sort-merge joins at
+every size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.llm import language_id, toxicity
 from churnlens.llm.decontamination import contamination
@@ -37,9 +38,17 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
-    copies = near_copies(docs, shingle=3, max_bits=2).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-copies, that with the smallest id; null ids come last.
+
+    Rows are told apart by numbers of their own, so ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=2).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (rows.select("_row", "doc_id").join(groups.hint("merge"), "_row")
+            .groupBy("_group").agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from corpus_pipeline import drop_unknown_languages
+from corpus_pipeline import drop_near_copies, drop_unknown_languages
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -25,3 +25,13 @@ def test_texts_in_no_language_are_dropped(spark):
 def test_texts_with_letters_stay_without_known_languages(spark):
     docs = spark.createDataFrame([(0, "some words", None), (1, "12", None), (2, None, None)], DOCS)
     assert [r.doc_id for r in drop_unknown_languages(spark, docs, "").collect()] == [0]
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    one, two, three, four = ("first text of all", "another one here", "something else again", "the last of them")
+    rows = [(5, one, "a"), (5, one, "a"), (3, one, "b"), (3, two, "c"), (None, three, "d"), (None, three, "d"),
+            (None, two, "e"), (7, four, "f"), (7, four, "g")]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, DOCS), "")
+    assert kept.columns == ["doc_id", "text", "lang"]
+    found = sorted((r.text, r.doc_id) for r in kept.collect())
+    assert found == sorted([(one, 3), (two, 3), (three, None), (four, 7)])
