@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnlens.llm import language_id, toxicity
+from churnlens.llm import language_id, prefix_bpe, toxicity
 from churnlens.llm.decontamination import contamination
 from churnlens.llm.lm_scoring import cross_entropy_difference
 from churnlens.llm.packing import pack
@@ -105,6 +105,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"))
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents, with checksums of their ids and of what these decode to."""
+    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = table(spark, folder, "documents").select("doc_id", prefix_bpe.encode("text", ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(prefix_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and the host rule that says so."""
     judged = judge_urls(table(spark, folder, "pages"), HOST_RULES)

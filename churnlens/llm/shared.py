@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from churnlens.session import checkpoint_root
 
 
+def per_process(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when this process first asked for ``name``, so that tasks share caches.
+
+    Task functions arrive with globals of their own, hence the registry among the loaded modules.
+    """
+    held = sys.modules.setdefault("_churnlens_held", ModuleType("_churnlens_held")).__dict__
+    if name not in held:
+        held[name] = make()
+    return held[name]
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared folder; nothing is written there yet."""
     return f"{checkpoint_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
