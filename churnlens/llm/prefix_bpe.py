@@ -30,7 +30,7 @@ _UNSURE = re.compile(r" (?<=\s )(?:\s|\Z)")
 class Vocabulary:
     """Tokens by rank, and which of them may follow each other."""
 
-    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 400_000):
         from ahocorasick import Automaton
         self.ranks = ranks
         self.tokens = by_rank(ranks)
@@ -153,7 +153,7 @@ class TextEncoder:
     ``cache_size``; then the cache starts afresh, which bounds memory.
     """
 
-    def __init__(self, path: str, pattern: str = SPLIT, cache_size: int = 1_000_000):
+    def __init__(self, path: str, pattern: str = SPLIT, cache_size: int = 400_000):
         import regex
         self.vocabulary = Vocabulary.read(path)
         self._matches: Callable[[str], list[str]] = regex.compile(pattern).findall
