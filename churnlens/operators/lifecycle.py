@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from churnlens.functions.ids import hashed_id
 from churnlens.functions.scoring import severity_for_score
+from churnlens.functions.strict_json import is_one_object, sealed_elements
 
 
 def _ts(value) -> Column:
@@ -81,11 +82,15 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame, as_of,
 # ---------------------------------------------------------------- alerts
 
 
+DETAILS_KEY = T.StructType([T.StructField("window_start", T.StringType())])
+
+
 def stored_alert_window_start(details: Column) -> Column:
-    """``window_start`` read from an alert's JSON details; NULL when the details are not
-    a JSON object (single-quoted look-alikes included) or lack the field."""
-    parsed = F.from_json(details, "window_start string", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    return parsed["window_start"].try_cast("timestamp")
+    """``window_start`` read from an alert's JSON details; NULL unless the details are one
+    strict JSON object (no single quotes, NaN or text around it) that has the field."""
+    elements = sealed_elements(details, DETAILS_KEY)
+    start = F.get(elements, F.lit(0))["window_start"].try_cast("timestamp")
+    return F.when(is_one_object(details, elements), start)
 
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"

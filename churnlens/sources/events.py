@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from churnlens.functions.strict_json import is_one_object, sealed_elements
 from churnlens.schemas import EVENT_FIELDS, EVENT_FIELD_NAMES, EVENT_MESSAGES
 
 # ISO-8601 date-time with a zone (Z or +hh:mm / -hh:mm) and at most six fraction digits.
@@ -42,10 +43,8 @@ def read_event_stream(spark: SparkSession, *, brokers: str | None = None,
     return reader.parquet(path)
 
 
-# Every field is first read as a variant, which keeps its JSON type. The text is read as the
-# one element of an array: text after the object then breaks the array or adds an element.
-_RAW_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.VariantType()) for n in EVENT_FIELD_NAMES]))
-_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Every field is first read as a variant, which keeps its JSON type.
+_RAW_FIELDS = T.StructType([T.StructField(n, T.VariantType()) for n in EVENT_FIELD_NAMES])
 
 
 def _typed_field(raw: Column, dtype: T.DataType) -> Column:
@@ -74,15 +73,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     other fields are skipped), then each is typed by its JSON type.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    raw = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _RAW_SCHEMA, _STRICT_JSON)
     decoded = messages.select(
-        "partition", "offset", "value", F.col("timestamp").alias("broker_ts"),
-        raw.alias("_all"), text.rlike(r"^\s*\{").alias("_is_object")).withColumn("_j", F.get("_all", F.lit(0)))
+        "partition", "offset", "value", F.col("timestamp").alias("broker_ts"), text.alias("_text"),
+        sealed_elements(text, _RAW_FIELDS).alias("_all")).withColumn("_j", F.get("_all", F.lit(0)))
     raw_type = F.col("_j.event_type")
     decoded = decoded.select(
         "partition", "offset", "value", "broker_ts",
-        F.coalesce((F.size("_all") == 1) & F.col("_j").isNotNull() & F.col("_is_object"), F.lit(False))
-        .alias("_json_ok"),
+        is_one_object(F.col("_text"), F.col("_all")).alias("_json_ok"),
         (raw_type.isNotNull() & ~F.coalesce(F.is_variant_null(raw_type), F.lit(False))).alias("_has_type"),
         *[_typed_field(F.col(f"_j.{name}"), dtype).alias(name) for name, dtype in EVENT_FIELDS],
     )
