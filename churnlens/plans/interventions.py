@@ -9,6 +9,7 @@ logged and the alerts closed come from the same stored replies even when tasks a
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -83,13 +84,18 @@ def _with_request_keys(asks: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def generate_text(spark: SparkSession, tables_dir: str, model_factory: Callable,
                   concurrency: int = 4) -> DataFrame:
-    """Model replies for the outreach prompts, written once and read back."""
+    """Model replies for the outreach prompts, each asked for once, written and read back."""
     t = Tables(spark, tables_dir)
     asks = prompts.outreach_prompt(reports.open_alerts(t.alerts, t.accounts))
-    return write_table(inference.generate_text(asks, model_factory, concurrency),
+    return write_table(inference.generate_text_once(asks, model_factory, ledger_path(spark, None), concurrency),
                        job_table_path(spark, "generate_text", "replies"))
 
 
+def ledger_path(spark: SparkSession, state: str | None) -> str:
+    """Where the replies of a ``state`` are kept; a run without one has a ledger of its own."""
+    return job_table_path(spark, state or f"run-{uuid.uuid4().hex}", "ledger")
+
+
 def auto_outreach(spark: SparkSession, tables_dir: str, model_factory: Callable,
                   as_of=DEFAULT_AS_OF, model_name: str = "local model", concurrency: int = 4,
                   state: str | None = None) -> DataFrame:
@@ -101,18 +107,23 @@ def auto_outreach(spark: SparkSession, tables_dir: str, model_factory: Callable,
     job = state or "auto_outreach"
     eligible = (reports.unhandled_alerts(reports.open_alerts(t.alerts, t.accounts), t.interventions)
                 .where(F.col("severity").isin(*reports.AUTO_SEVERITIES)))
-    replies = write_table(inference.generate_text(_with_request_keys(prompts.outreach_prompt(eligible), eligible),
-                                                    model_factory, concurrency),
+    asks = _with_request_keys(prompts.outreach_prompt(eligible), eligible)
+    replies = write_table(inference.generate_text_once(asks, model_factory, ledger_path(spark, state), concurrency),
                           job_table_path(spark, job, "replies"))
     done = replies.where(F.col("text").isNotNull()).join(
         eligible.select("id", "alert_type", "severity"), "id")
     commands = done.select(F.col("id").alias("alert_id"), F.col("text").alias("action"),
                            prompts.outreach_trace(model_name).alias("ai_reasoning"),
                            F.lit("auto").alias("approved_by"))
-    write_table(lifecycle.create_interventions(t.interventions, commands, as_of, status="approved"),
-                job_table_path(spark, job, "interventions"))
-    closed = t.alerts.join(done.select("id", F.lit(True).alias("_done")), "id", "left")
-    is_done = F.coalesce(F.col("_done"), F.lit(False))
+    logged = write_table(lifecycle.create_interventions(t.interventions, commands, as_of, status="approved"),
+                         job_table_path(spark, job, "interventions"))
+    # What this state has drafted, not only this run: a run that ended before it closed its alerts
+    # leaves that to the next one.
+    drafted = logged.where("approved_by = 'auto'").join(
+        Tables(spark, tables_dir).interventions.select("id"), "id", "left_anti")
+    closed = t.alerts.join(drafted.select(F.col("alert_id").alias("id"), F.lit(True).alias("_done")).distinct(),
+                           "id", "left")
+    is_done = F.coalesce(F.col("_done") & (F.col("status") != "closed"), F.lit(False))
     write_table(closed.select(*[F.when(is_done, F.lit("closed")).otherwise(F.col(c)).alias(c) if c == "status"
                                 else F.when(is_done, _ts(as_of)).otherwise(F.col(c)).alias(c) if c == "updated_at"
                                 else F.col(c) for c in t.alerts.columns]),
@@ -137,7 +148,7 @@ def recommend_interventions(spark: SparkSession, tables_dir: str, model_factory:
     search = retrieval.semantic_search(vectors, t.knowledge_docs, 5)
     contexts = retrieval.knowledge_context(vectors, search, t.knowledge_docs)
     asks = _with_request_keys(prompts.recommendation_prompt(eligible, contexts), eligible)
-    replies = write_table(inference.generate_text(asks, model_factory, concurrency),
+    replies = write_table(inference.generate_text_once(asks, model_factory, ledger_path(spark, state), concurrency),
                           job_table_path(spark, job, "replies"))
     facts = (eligible.select("id", "alert_type", "severity", "risk_score", "customer_name")
              .join(prompts.alert_query_text(eligible), "id")
