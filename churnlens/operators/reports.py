@@ -279,6 +279,36 @@ def outcome_metrics(history: DataFrame) -> DataFrame:
     return out.withColumn("prev_retention_rate", F.lag("retention_rate").over(Window.orderBy("month")))
 
 
+def revenue_kept_and_lost(interventions: DataFrame, alerts: DataFrame, accounts: DataFrame,
+                          changes: DataFrame) -> DataFrame:
+    """Customers and revenue retained and lost per UTC month, at what each paid at the time.
+
+    A customer's last outcome of a month counts. Its revenue is that of the last account change up
+    to then, so later changes alter no past month; without one it is the account's, or else 0.
+    """
+    outcomes = interventions.where(F.col("outcome").isin("retained", "churned") & F.col("outcome_at").isNotNull())
+    last = (outcomes.select("id", "alert_id", "outcome", "outcome_at")
+            .join(alerts.select(F.col("id").alias("alert_id"), "customer_id"), "alert_id")
+            .groupBy("customer_id", F.date_trunc("month", "outcome_at").alias("month"))
+            .agg(F.max(F.struct("outcome_at", "id", "outcome")).alias("last"))
+            .select("customer_id", "month", "last.outcome_at", "last.outcome"))
+    valid = changes.where("name IS NOT NULL AND mrr IS NOT NULL AND plan IS NOT NULL").select(
+        "customer_id", "changed_at", "change_id", F.col("mrr").alias("then"))
+    paid = (last.join(valid, "customer_id").where(F.col("changed_at") <= F.col("outcome_at"))
+            .groupBy("customer_id", "month").agg(F.max(F.struct("changed_at", "change_id", "then"))["then"].alias("then")))
+    valued = (last.join(paid, ["customer_id", "month"], "left")
+              .join(accounts.select(F.col("id").alias("customer_id"), "mrr"), "customer_id", "left")
+              .withColumn("revenue", F.coalesce("then", "mrr", F.lit(0))))
+
+    def total(outcome: str):
+        return F.sum(F.when(F.col("outcome") == outcome, F.col("revenue")).otherwise(0)).cast("decimal(20,2)")
+
+    return valued.groupBy("month").agg(
+        F.count_if(F.col("outcome") == "retained").alias("retained_customers"),
+        F.count_if(F.col("outcome") == "churned").alias("churned_customers"),
+        total("retained").alias("mrr_retained"), total("churned").alias("mrr_lost"))
+
+
 def contact_priority_feed(peaks: DataFrame, accounts: DataFrame, n: int = 100) -> DataFrame:
     """Peak alerts weighted by account revenue: the ``n`` of highest priority, ranked.
 

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import deadletter as dl
-from churnlens.sources.store import job_table_path, write_table
+from churnlens.sources.store import JobTables, job_table_path, write_table
 from churnlens.sources.tables import Tables
 
 
-def dead_letter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dead_letter_events(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Failed first sends stored as pending buffer rows; the buffer with them appended is
     written."""
-    t = Tables(spark, tables_dir)
+    t = JobTables(spark, tables_dir, state)
     new = dl.dead_letter_events(t.send_attempts)
     write_table(dl.append_to_buffer(t.undelivered_events, new),
-                job_table_path(spark, "dead_letter_events", "undelivered_events"))
+                job_table_path(spark, state or "dead_letter_events", "undelivered_events"))
     return new
 
 
@@ -23,10 +23,10 @@ def replay_batch(spark: SparkSession, tables_dir: str, n: int = dl.REPLAY_BATCH)
     return dl.replay_batch(Tables(spark, tables_dir).undelivered_events, n)
 
 
-def apply_replay_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def apply_replay_results(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    t = JobTables(spark, tables_dir, state)
     out = write_table(dl.apply_replay_results(t.undelivered_events, t.send_attempts),
-                      job_table_path(spark, "apply_replay_results", "undelivered_events"))
+                      job_table_path(spark, state or "apply_replay_results", "undelivered_events"))
     return out.select("id", "attempts", "status", "last_error")
 
 
@@ -46,18 +46,20 @@ def send_to_topic(messages: DataFrame, *, brokers: str | None = None, topic: str
 
 
 def dead_letter_replay_cycle(spark: SparkSession, tables_dir: str, n: int = dl.REPLAY_BATCH,
-                             brokers: str | None = None, topic: str = "customer-events") -> DataFrame:
+                             brokers: str | None = None, topic: str = "customer-events",
+                             state: str | None = None) -> DataFrame:
     """One replay cycle: pick the next batch, resend it, and write back the buffer.
 
     The batch is fixed by writing it first, so the messages sent and the rows removed are
     the same rows even if a step is retried. A publish either completes for the whole batch
     or fails the job, so on success every batch row counts as delivered and leaves the
-    buffer; on failure the buffer is left as it was.
+    buffer; on failure the buffer is left as it was. The next cycle with the same ``state``
+    takes the next batch.
     """
-    t = Tables(spark, tables_dir)
+    t, job = JobTables(spark, tables_dir, state), state or "dead_letter_replay_cycle"
     batch = write_table(dl.replay_batch(t.undelivered_events, n),
-                        job_table_path(spark, "dead_letter_replay_cycle", "batch"))
-    outbox = job_table_path(spark, "dead_letter_replay_cycle", "sent_messages")
+                        job_table_path(spark, job, "batch"))
+    outbox = job_table_path(spark, job, "sent_messages")
     send_to_topic(dl.replay_messages(batch, topic), brokers=brokers, topic=topic, path=outbox)
     remaining = t.undelivered_events.join(batch.select("id"), "id", "left_anti")
-    return write_table(remaining, job_table_path(spark, "dead_letter_replay_cycle", "undelivered_events"))
+    return write_table(remaining, job_table_path(spark, job, "undelivered_events"))

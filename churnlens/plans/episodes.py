@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnlens.operators import detect, episodes, inference, lifecycle, prompts, reports, retrieval
+from churnlens.operators import detect, episodes, lifecycle, reports
 from churnlens.plans.detection import DEFAULT_AS_OF
-from churnlens.plans.interventions import ledger_path
+from churnlens.plans.interventions import drafted_for, ledger_path
 from churnlens.schemas import INTERVENTIONS
 from churnlens.sources import events as ev
 from churnlens.sources.store import job_table_path, latest_version, stored, write_table
@@ -41,18 +41,7 @@ def episode_outreach(spark: SparkSession, tables_dir: str, writer: Callable, emb
     alerts = stored(episodes.episode_alerts(found, written(alerts_path, EPISODE_ALERTS), drafts, as_of), "episode-alerts")
 
     due = stored(reports.unhandled_alerts(reports.open_alerts(alerts, t.accounts), drafts), "due-episodes")
-    queries = prompts.alert_query_text(due.where(F.col("severity").isin(*reports.REVIEWED_SEVERITIES)))
-    vectors = stored(queries.select(F.col("id").alias("alert_id"), inference.embed_column(
-        "query_text", embedder).alias("embedding")), "episode-vectors")
-    near = stored(retrieval.semantic_search(vectors, t.knowledge_docs, 5), "episode-search")
-    asks = prompts.outreach_prompt(due).unionByName(
-        prompts.recommendation_prompt(due, retrieval.knowledge_context(vectors, near, t.knowledge_docs)))
-    replies = inference.generate_text_once(asks, writer, ledger_path(spark, state), concurrency)
-
-    auto = F.col("severity").isin(*reports.AUTO_SEVERITIES)
-    commands = stored(replies.where("text IS NOT NULL").join(due.select("id", "severity"), "id").select(
-        F.col("id").alias("alert_id"), F.col("text").alias("action"), F.lit(None).cast("string").alias("ai_reasoning"),
-        F.when(auto, "auto").otherwise("pending_human_review").alias("approved_by")), "episode-drafts")
+    commands = drafted_for(due, t.knowledge_docs, writer, embedder, ledger_path(spark, state), concurrency)
     sent = lifecycle.create_interventions(drafts, commands.where("approved_by = 'auto'"), as_of, status="approved")
     drafts = write_table(lifecycle.create_interventions(sent, commands.where("approved_by <> 'auto'"), as_of), drafts_path)
 

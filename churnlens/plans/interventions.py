@@ -15,9 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.functions.ids import hashed_id
-from churnlens.operators import inference, lifecycle, prompts, reports, retrieval
+from churnlens.operators import detect, inference, lifecycle, prompts, reports, retrieval, reviews
 from churnlens.plans.detection import DEFAULT_AS_OF
-from churnlens.plans.lifecycle import merge_detected_alerts
+from churnlens.plans.lifecycle import apply_review_actions, merge_detected_alerts, upsert_accounts
+from churnlens.sources import events as ev
 from churnlens.sources.store import JobTables, job_table_path, latest_version, stored, write_table
 from churnlens.sources.tables import Tables
 
@@ -165,6 +166,52 @@ def recommend_interventions(spark: SparkSession, tables_dir: str, model_factory:
                            F.lit("pending").alias("status"), _ts(as_of).alias("created_at"))
 
 
+def drafted_for(due: DataFrame, docs: DataFrame, writer: Callable, embedder: Callable, ledger: str,
+                concurrency: int = 4) -> DataFrame:
+    """Interventions to create for open alerts (rows of ``reports.open_alerts``), whatever their tier.
+
+    Low and medium alerts get an outreach message, high and critical ones a recommendation for
+    review, for which the five nearest knowledge documents are retrieved. Failed calls give no row.
+    """
+    queries = prompts.alert_query_text(due.where(F.col("severity").isin(*reports.REVIEWED_SEVERITIES)))
+    vectors = stored(queries.select(F.col("id").alias("alert_id"), inference.embed_column(
+        "query_text", embedder).alias("embedding")), "query-vectors")
+    near = stored(retrieval.semantic_search(vectors, docs, 5), "retrieved")
+    asks = prompts.outreach_prompt(due).unionByName(
+        prompts.recommendation_prompt(due, retrieval.knowledge_context(vectors, near, docs)))
+    replies = inference.generate_text_once(asks, writer, ledger, concurrency)
+    auto = F.col("severity").isin(*reports.AUTO_SEVERITIES)
+    return stored(replies.where("text IS NOT NULL").join(due.select("id", "severity"), "id").select(
+        F.col("id").alias("alert_id"), F.col("text").alias("action"), F.lit(None).cast("string").alias("ai_reasoning"),
+        F.when(auto, "auto").otherwise("pending_human_review").alias("approved_by")), "drafts")
+
+
+def escalate_unanswered(spark: SparkSession, tables_dir: str, writer: Callable, embedder: Callable,
+                        as_of=DEFAULT_AS_OF, state: str | None = None) -> DataFrame:
+    """Hand over customers whose automatic outreach went unanswered while their errors go on.
+
+    Each gets an open alert of high severity and a recommendation for human review. That is then
+    the customer's last contact, so a later run with the same ``state`` escalates nobody again.
+    """
+    t, job = JobTables(spark, tables_dir, state), state or "escalate_unanswered"
+    events = detect.dedupe_events(ev.parse_events_with_broker_time(t.event_messages))
+    found = stored(reviews.unanswered_contacts(t.interventions, t.alerts, t.accounts, events, as_of), "unanswered")
+    alerts, before = t.alerts, t.interventions
+    new = found.join(before.select(F.col("id").alias("intervention_id"), "alert_id"), "intervention_id").join(
+        alerts.select(F.col("id").alias("alert_id"), "alert_type"), "alert_id").select(
+        hashed_id(F.lit("escalation"), "intervention_id").alias("id"), "customer_id", "alert_type",
+        F.lit("high").alias("severity"), F.lit(75).alias("risk_score"),
+        F.to_json(F.struct("intervention_id", "errors_since", "last_login_at")).alias("details"),
+        F.lit("open").alias("status"), _ts(as_of).cast("timestamp").alias("created_at"),
+        F.lit(None).cast("timestamp").alias("updated_at"))
+    new = stored(new.join(alerts.select("id"), "id", "left_anti"), "escalations")
+    write_table(alerts.select(*new.columns).unionByName(new), job_table_path(spark, job, "alerts"))
+    due = reports.open_alerts(new, t.accounts)
+    commands = drafted_for(due, t.knowledge_docs, writer, embedder, ledger_path(spark, state))
+    write_table(lifecycle.create_interventions(before, commands, as_of), job_table_path(spark, job, "interventions"))
+    return found
+
+
 def embed_texts(spark: SparkSession, tables_dir: str, model_factory: Callable) -> DataFrame:
     return inference.embed_texts(Tables(spark, tables_dir).knowledge_docs, model_factory)
 
@@ -274,3 +321,32 @@ def handled_alerts(spark: SparkSession, tables_dir: str, state: str) -> DataFram
         F.col("alert_id").alias("id"), "approved_by", F.col("created_at").alias("handled_at"))
     return t.alerts.select("id", "customer_id", "alert_type", "severity", "risk_score", "status", "created_at").join(
         drafted, "id", "left")
+
+
+def recovery_day(spark: SparkSession, tables_dir: str, writer: Callable, embedder: Callable, as_of,
+                 state: str) -> DataFrame:
+    """A whole working day on the tables of ``state``, and what it leaves for each account.
+
+    Account changes and reviewer decisions come first, so that closed alerts get no draft and
+    retained cases can be retrieved; then the alerts are refreshed and everything still open is
+    drafted for. The same day again adds no draft.
+    """
+    upsert_accounts(spark, tables_dir, as_of, state=state)
+    apply_review_actions(spark, tables_dir, state)
+    learn_from_outcomes(spark, tables_dir, embedder, as_of, state)
+    before = JobTables(spark, tables_dir, state).interventions.select("id")
+    recover(spark, tables_dir, writer, embedder, as_of, state)
+    t = JobTables(spark, tables_dir, state)
+    by_customer = t.alerts.select(F.col("id").alias("alert_id"), "customer_id")
+    drafted = t.interventions.join(before, "id", "left_anti").join(by_customer, "alert_id")
+
+    def counted(rows: DataFrame, **counts) -> DataFrame:
+        return rows.groupBy("customer_id").agg(*[F.count_if(when).alias(name) for name, when in counts.items()])
+
+    found = t.accounts.select(F.col("id").alias("customer_id"), "mrr", "plan")
+    for part in (counted(t.alerts, open_alerts=F.col("status") == "open"),
+                 counted(reports.pending_reviews(t.interventions, t.alerts, t.accounts), pending_reviews=F.lit(True)),
+                 counted(drafted, auto_drafts=F.col("approved_by") == "auto",
+                         reviewed_drafts=F.col("approved_by") == "pending_human_review")):
+        found = found.join(part, "customer_id", "left")
+    return found.na.fill(0, ["open_alerts", "pending_reviews", "auto_drafts", "reviewed_drafts"])

@@ -1,6 +1,7 @@
 """Jobs that maintain the stored tables: account upserts, alert merges and backfills,
 reviewer commands, and constraint checks. Each writes the new table version under the
-session's output folder and returns it."""
+session's output folder and returns it. Jobs with the same ``state`` build on each other:
+what one has written is what the next one reads."""
 
 from __future__ import annotations
 
@@ -18,19 +19,20 @@ INTERVENTION_COLUMNS = ["id", "alert_id", "action", "approved_by", "status", "ou
 
 
 def upsert_accounts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                    job: str = "upsert_accounts", keep_updated_at: bool = False) -> DataFrame:
+                    job: str = "upsert_accounts", keep_updated_at: bool = False,
+                    state: str | None = None) -> DataFrame:
     """Merge the account change feed into the account table; rejected changes are written
     beside it."""
-    t = Tables(spark, tables_dir)
+    t, job = JobTables(spark, tables_dir, state), state or job
     write_table(lifecycle.rejected_account_changes(t.account_changes),
                 job_table_path(spark, job, "rejected_account_changes"))
     merged = lifecycle.upsert_accounts(t.accounts, t.account_changes, as_of, keep_updated_at)
     return write_table(merged, job_table_path(spark, job, "accounts"))
 
 
-def seed_accounts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def seed_accounts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, state: str | None = None) -> DataFrame:
     """Bulk-load account records as an upsert that leaves existing update times alone."""
-    return upsert_accounts(spark, tables_dir, as_of, job="seed_accounts", keep_updated_at=True)
+    return upsert_accounts(spark, tables_dir, as_of, job="seed_accounts", keep_updated_at=True, state=state)
 
 
 def merge_detected_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -82,35 +84,35 @@ def consolidate_alerts(spark: SparkSession, tables_dir: str, state: str | None =
         "id", "customer_id", "alert_type", "severity", "risk_score", "status", "created_at", "merged_alerts")
 
 
-def close_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def close_alerts(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    t = JobTables(spark, tables_dir, state)
     out = write_table(lifecycle.close_alerts(t.alerts, t.review_actions),
-                      job_table_path(spark, "close_alerts", "alerts"))
+                      job_table_path(spark, state or "close_alerts", "alerts"))
     return out.select("id", "status", "updated_at")
 
 
-def approve_interventions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def approve_interventions(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    t = JobTables(spark, tables_dir, state)
     out = write_table(lifecycle.approve_interventions(t.interventions, t.review_actions),
-                      job_table_path(spark, "approve_interventions", "interventions"))
+                      job_table_path(spark, state or "approve_interventions", "interventions"))
     return out.select(*INTERVENTION_COLUMNS)
 
 
-def record_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def record_outcomes(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    t = JobTables(spark, tables_dir, state)
     out = write_table(lifecycle.record_outcomes(t.interventions, t.review_actions),
-                      job_table_path(spark, "record_outcomes", "interventions"))
+                      job_table_path(spark, state or "record_outcomes", "interventions"))
     return out.select(*INTERVENTION_COLUMNS)
 
 
-def apply_review_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_review_actions(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The whole batch of reviewer commands on interventions and alerts; commands for
     unknown ids are written to their own table."""
-    t = Tables(spark, tables_dir)
+    t = JobTables(spark, tables_dir, state)
     interventions, alerts, unknown = lifecycle.apply_review_actions(t.interventions, t.alerts, t.review_actions)
-    write_table(alerts, job_table_path(spark, "apply_review_actions", "alerts"))
-    write_table(unknown, job_table_path(spark, "apply_review_actions", "unknown_targets"))
-    out = write_table(interventions, job_table_path(spark, "apply_review_actions", "interventions"))
+    write_table(alerts, job_table_path(spark, state or "apply_review_actions", "alerts"))
+    write_table(unknown, job_table_path(spark, state or "apply_review_actions", "unknown_targets"))
+    out = write_table(interventions, job_table_path(spark, state or "apply_review_actions", "interventions"))
     return out.select(*INTERVENTION_COLUMNS)
 
 

@@ -115,3 +115,8 @@ def intervention_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether customers changed their behaviour after an intervention."""
     t = Tables(spark, tables_dir)
     return reviews.intervention_effect(_first_copies(t), reports.intervention_history(t.interventions, t.alerts, t.accounts))
+
+
+def revenue_kept_and_lost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.revenue_kept_and_lost(t.interventions, t.alerts, t.accounts, t.account_changes)

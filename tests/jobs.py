@@ -25,7 +25,7 @@ for _name in ["open_alerts", "top_alerts", "filter_alerts", "route_alerts", "unh
               "review_queue", "alert_stats", "mrr_at_risk", "kpi_summary", "alert_display_rows",
               "intervention_previews", "account_lookup", "accounts_by_plan", "high_value_accounts",
               "account_risk_summary", "intervention_history", "outcome_metrics",
-              "account_timeline", "intervention_effect"]:
+              "account_timeline", "intervention_effect", "revenue_kept_and_lost"]:
     JOBS[_name] = getattr(reports, _name)
 
 for _name in ["upsert_accounts", "seed_accounts", "close_alerts", "approve_interventions",
