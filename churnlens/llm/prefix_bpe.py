@@ -30,7 +30,7 @@ _UNSURE = re.compile(r" (?<=\s )(?:\s|\Z)")
 class Vocabulary:
     """Tokens by rank, and which of them may follow each other."""
 
-    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], most_pairs: int = 700_000):
         from ahocorasick import Automaton
         self.ranks = ranks
         self.tokens = by_rank(ranks)
@@ -153,7 +153,7 @@ class TextEncoder:
     ``cache_size``; then the cache starts afresh, which bounds memory.
     """
 
-    def __init__(self, path: str, pattern: str = SPLIT, cache_size: int = 400_000):
+    def __init__(self, path: str, pattern: str = SPLIT, cache_size: int = 1_000_000):
         import regex
         self.vocabulary = Vocabulary.read(path)
         self._matches: Callable[[str], list[str]] = regex.compile(pattern).findall
@@ -190,7 +190,7 @@ def encode(text: Column | str, path: str) -> Column:
         offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                         pa.array(np.frombuffer(b"".join(found), np.int32), pa.int32()))
-    return ids.asNondeterministic()(text)  # else Spark encodes again for each column that uses the ids
+    return ids(text)
 
 
 def decode(ids: Column | str, path: str) -> Column:
