@@ -47,16 +47,39 @@ def append_to_buffer(buffer: DataFrame, new_rows: DataFrame) -> DataFrame:
     return current.unionByName(fresh)
 
 
+def sendable(buffer: DataFrame) -> DataFrame:
+    """The events still to be sent: status exactly 'pending' with attempts left (NULL attempts
+    read as 0)."""
+    return buffer.where((F.col("status") == "pending")
+                        & (F.coalesce(F.col("attempts"), F.lit(0)) < MAX_ATTEMPTS))
+
+
 def replay_batch(buffer: DataFrame, n: int = REPLAY_BATCH) -> DataFrame:
-    """The next ``n`` events to resend: status exactly 'pending' with attempts left (NULL
-    attempts read as 0), oldest first (unparseable times last), then by id; numbered."""
-    eligible = buffer.where((F.col("status") == "pending")
-                            & (F.coalesce(F.col("attempts"), F.lit(0)) < MAX_ATTEMPTS))
-    eligible = eligible.withColumn("_t", buffered_time(F.col("buffered_at")))
+    """The next ``n`` of the :func:`sendable` events, oldest first (unparseable times last),
+    then by id; numbered."""
+    eligible = sendable(buffer).withColumn("_t", buffered_time(F.col("buffered_at")))
     ranked = number_top(eligible, [F.col("_t").asc_nulls_last(), F.col("id").asc()], n, "position")
     return ranked.select("position", "id", "customer_id", "event_json", "attempts")
 
 
+def settle_cycle(buffer: DataFrame, results: DataFrame) -> DataFrame:
+    """The buffer after a replay cycle: delivered events leave it, refused ones have one attempt
+    more than when they were sent and are given up at the attempt limit.
+
+    ``results`` holds the batch (``id``, ``attempts``) with ``delivered`` and ``error``. Settling
+    the same cycle again changes nothing."""
+    sent = results.select("id", "delivered", (F.coalesce("attempts", F.lit(0)) + 1).alias("_attempts"),
+                          F.col("error").alias("_error"))
+    refused = F.col("_attempts").isNotNull()
+    attempts = F.when(refused, F.greatest("attempts", "_attempts")).otherwise(F.col("attempts"))
+    changed = {
+        "attempts": attempts.cast("int"),
+        "status": F.when(refused & (attempts >= MAX_ATTEMPTS), F.lit("failed_permanent")).otherwise(F.col("status")),
+        "last_error": F.when(refused, F.col("_error")).otherwise(F.col("last_error"))}
+    left = buffer.join(sent, "id", "left").where(~F.coalesce("delivered", F.lit(False)))
+    return left.select(*[changed.get(c, F.col(c)).alias(c) for c in buffer.columns])
+
+
 def apply_replay_results(buffer: DataFrame, send_attempts: DataFrame) -> DataFrame:
     """The buffer after resends: an event with any delivered attempt leaves the buffer;
     otherwise each failed attempt adds one to ``attempts``, ``last_error`` becomes the error

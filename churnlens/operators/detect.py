@@ -134,7 +134,12 @@ def detect_alerts(events: DataFrame, obs_start=None, obs_end=None, with_evidence
     observation bounds when they are not given), which is
     written once; it is far smaller than the events it summarises.
     """
-    panes = stored(pane_table(events), "panes")
+    return alerts_from_panes(stored(pane_table(events), "panes"), obs_start, obs_end, with_evidence)
+
+
+def alerts_from_panes(panes: DataFrame, obs_start=None, obs_end=None, with_evidence: bool = False) -> DataFrame:
+    """:func:`detect_alerts` from stored panes, which may come from several runs: panes of the
+    same time and customer add up."""
     if obs_start is None or obs_end is None:
         lo, hi = observation_bounds(panes, "first_ts", "last_ts")
         obs_start = lo if obs_start is None else obs_start

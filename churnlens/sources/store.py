@@ -54,6 +54,11 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(found)
 
 
+def read_every_version(spark: SparkSession, path: str) -> DataFrame:
+    """All complete versions of the table at ``path`` together, for tables that each run adds to."""
+    return spark.read.parquet(*[f"{path}/v{n:08d}" for n, done in sorted(_versions(spark, path).items()) if done])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next version of the table at ``path`` and return a scan of it.
 
