@@ -4,7 +4,8 @@ The table of all words and word pairs grows with the corpus and is never in one
 are dealt into blocks. Each block lists its distinct n-grams, sorted by hash and cut into parts;
 whoever has a part of all lists adds up the counts and answers every block; and a block scores
 its documents with the answers. So an n-gram costs one entry for each block that holds it,
-however common it is.
+however common it is. Parts of which a block has nothing send it nothing, and the sums over the
+whole corpus, three numbers, reach the blocks by themselves.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from churnlens.sources.store import stored
+
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 64 << 20
 LEAST_PARTS = 256
@@ -97,14 +100,14 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _counted(texts: list[str | None], block: int | None, parts: int) -> pa.Table:
-    """The distinct n-grams of the texts with their counts, one row for each part of all hashes."""
+    """The distinct n-grams of the texts with their counts, one row for each part of all hashes that has any."""
     words, pairs, _ = ngrams(texts)
     grams, counts = np.unique(np.concatenate((words, pairs)), return_counts=True)
     part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-    pieces = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    held, starts = np.unique(part, return_index=True)
+    pieces = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(part)])]
     return pa.table({
-        "part": pa.array(range(parts), pa.int32()), "block": pa.array([block] * parts, pa.int64()),
+        "part": pa.array(held.astype(np.int32)), "block": pa.array([block] * len(held), pa.int64()),
         "grams": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
         "counts": pa.array([_packed(counts[p]) for p in pieces], pa.binary())})
 
@@ -112,7 +115,8 @@ def _counted(texts: list[str | None], block: int | None, parts: int) -> pa.Table
 def _answered(lists: pa.Table) -> pa.Table:
     """For each block's list of one part: how often all documents and all target texts have its n-grams.
 
-    Every block hears from every part, and so learns the totals too.
+    One more row, for no block, holds the part's share of the totals: distinct words, and how
+    often words occur in the target and in the documents.
     """
     blocks = lists["block"].to_pylist()
     pieces = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in lists["grams"].to_pylist()]
@@ -124,19 +128,20 @@ def _answered(lists: pa.Table) -> pa.Table:
     word = grams & ONE == 0
     rows = [(b, *(_packed(s[which[cuts[k]:cuts[k + 1]]]) for s in sums))
             for k, b in enumerate(blocks) if b is not None]
+    totals = [int(word.sum()), *(int(s[word].sum()) for s in sums)]
+    rows.append((None, None, None))
     return pa.table({
         "block": pa.array([r[0] for r in rows], pa.int64()),
-        "part": pa.array(lists["part"].to_pylist()[:len(rows)], pa.int32()),
+        "part": pa.array(lists["part"].to_pylist()[:1] * len(rows), pa.int32()),
         "target": pa.array([r[1] for r in rows], pa.binary()),
         "background": pa.array([r[2] for r in rows], pa.binary()),
-        "totals": pa.array([[int(word.sum()), *(int(s[word].sum()) for s in sums)]] * len(rows), pa.list_(pa.int64()))})
+        "totals": pa.array([None] * (len(rows) - 1) + [totals], pa.list_(pa.int64()))})
 
 
-def _scored(docs: pa.Table, answers: pa.Table, prior: float) -> pa.Table:
+def _scored(docs: pa.Table, answers: pa.Table, prior: float, vocabulary: int, totals: list[int]) -> pa.Table:
     words, pairs, sizes = ngrams(docs["text"].to_pylist())
     grams, which = np.unique(np.concatenate((words, pairs)), return_inverse=True)
     answers = answers.sort_by("part")
-    vocabulary, *totals = np.sum(answers["totals"].to_pylist(), axis=0).tolist()
     firsts = np.cumsum(sizes) - sizes
     found = {"doc_id": docs["doc_id"], "n_tokens": pa.array(sizes, pa.int64())}
     # Every text has one end, so that ends are counted as often as they come before a first token.
@@ -178,14 +183,18 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, prior: float =
         return _counted(block["text"].to_pylist(), block["block"][0].as_py(), parts)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        return _scored(texts, answers, prior)
+        return _scored(texts, answers, prior, vocabulary, totals)
 
     lists = "part int, block long, grams binary, counts binary"
     blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
                          .alias("block")).groupBy("block")
-    answers = (blocks.applyInArrow(count, lists).union(target.select("text").mapInArrow(count_target, lists))
-               .groupBy("part").applyInArrow(
-                   _answered, "block long, part int, target binary, background binary, totals array<long>"))
+    answers = stored(blocks.applyInArrow(count, lists).union(target.select("text").mapInArrow(count_target, lists))
+                     .groupBy("part").applyInArrow(
+                         _answered, "block long, part int, target binary, background binary, totals array<long>"),
+                     "ngram-counts")
+    vocabulary, *totals = answers.where("block IS NULL").agg(
+        *[F.coalesce(F.sum(F.get("totals", F.lit(k))), F.lit(0)) for k in range(3)]).first()
+    answers = answers.where("block IS NOT NULL")
     columns = StructType([*docs.select("doc_id").schema]).add("n_tokens", "long").add(
         "target_loss", "double").add("background_loss", "double")
     return (blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)

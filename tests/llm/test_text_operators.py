@@ -11,7 +11,7 @@ import pytest
 
 from churnlens.llm import language_id, toxicity
 from churnlens.llm.decontamination import contamination
-from churnlens.llm.lm_scoring import cross_entropy_difference, ngrams
+from churnlens.llm.lm_scoring import _counted, cross_entropy_difference, ngrams
 from churnlens.llm.packing import pack, write_buckets
 from churnlens.llm.sharding import shard_by_bytes
 from churnlens.llm.simhash import fingerprint, near_copies
@@ -230,3 +230,12 @@ def test_distinct_ngrams_grow_with_the_text():
     found = [len(np.unique(np.concatenate(ngrams([str(n) for n in random.integers(0, 10 ** 9, size)])[:2])))
              for size in (50_000, 200_000)]
     assert found[1] > 3.9 * found[0]
+
+
+def test_blocks_send_lists_only_for_the_ngrams_they_hold():
+    texts = [" ".join(f"w{n}" for n in range(start, start + 50)) for start in range(0, 400, 50)]
+    for count in (4, 8):
+        sent = [_counted([text], block, parts=1 << 20) for block, text in enumerate(texts[:count])]
+        grams = sum(len(set(words) | set(pairs)) for words, pairs, _ in (ngrams([text]) for text in texts[:count]))
+        assert 0.99 * grams <= sum(map(len, sent)) <= grams          # so twice the text sends twice the lists
+        assert all(x for table in sent for x in table["grams"].to_pylist())
