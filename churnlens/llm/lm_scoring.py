@@ -18,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from churnlens.sources.store import stored
-
 BLOCK_BYTES = 8 << 20
 PART_BYTES = 64 << 20
 LEAST_PARTS = 256
@@ -112,36 +110,42 @@ def _counted(texts: list[str | None], block: int | None, parts: int) -> pa.Table
         "counts": pa.array([_packed(counts[p]) for p in pieces], pa.binary())})
 
 
-def _answered(lists: pa.Table) -> pa.Table:
-    """For each block's list of one part: how often all documents and all target texts have its n-grams.
-
-    One more row, for no block, holds the part's share of the totals: distinct words, and how
-    often words occur in the target and in the documents.
-    """
-    blocks = lists["block"].to_pylist()
+def _summed(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The n-grams of one part, the place of each list entry among them, where each list starts,
+    and how often all target texts and all documents have each n-gram."""
     pieces = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in lists["grams"].to_pylist()]
     counts = np.concatenate([_unpacked(x) for x in lists["counts"].to_pylist()])
     cuts = np.cumsum([0, *map(len, pieces)])
     grams, which = np.unique(np.concatenate(pieces), return_inverse=True)
-    targeted = np.repeat([b is None for b in blocks], np.diff(cuts))
-    sums = [np.bincount(which, counts * own, len(grams)) for own in (targeted, ~targeted)]
-    word = grams & ONE == 0
+    targeted = np.repeat([b is None for b in lists["block"].to_pylist()], np.diff(cuts))
+    return grams, which, cuts, [np.bincount(which, counts * own, len(grams)) for own in (targeted, ~targeted)]
+
+
+def _answered(lists: pa.Table) -> pa.Table:
+    """For each block's list of one part: how often all documents and all target texts have its n-grams."""
+    _, which, cuts, sums = _summed(lists)
     rows = [(b, *(_packed(s[which[cuts[k]:cuts[k + 1]]]) for s in sums))
-            for k, b in enumerate(blocks) if b is not None]
-    totals = [int(word.sum()), *(int(s[word].sum()) for s in sums)]
-    rows.append((None, None, None))
+            for k, b in enumerate(lists["block"].to_pylist()) if b is not None]
     return pa.table({
         "block": pa.array([r[0] for r in rows], pa.int64()),
-        "part": pa.array(lists["part"].to_pylist()[:1] * len(rows), pa.int32()),
+        "part": pa.array(lists["part"].to_pylist()[:len(rows)], pa.int32()),
         "target": pa.array([r[1] for r in rows], pa.binary()),
-        "background": pa.array([r[2] for r in rows], pa.binary()),
-        "totals": pa.array([None] * (len(rows) - 1) + [totals], pa.list_(pa.int64()))})
+        "background": pa.array([r[2] for r in rows], pa.binary())})
+
+
+def _share(lists: pa.Table) -> pa.Table:
+    """One part's share of the totals: distinct words, and words in the target and in the documents."""
+    grams, _, _, sums = _summed(lists)
+    word = grams & ONE == 0
+    return pa.table({"vocabulary": [int(word.sum())], "target": [int(sums[0][word].sum())],
+                     "background": [int(sums[1][word].sum())]})
 
 
-def _scored(docs: pa.Table, answers: pa.Table, prior: float, vocabulary: int, totals: list[int]) -> pa.Table:
+def _scored(docs: pa.Table, answers: pa.Table, prior: float) -> pa.Table:
     words, pairs, sizes = ngrams(docs["text"].to_pylist())
     grams, which = np.unique(np.concatenate((words, pairs)), return_inverse=True)
     answers = answers.sort_by("part")
+    vocabulary, *totals = answers["totals"][0].as_py()
     firsts = np.cumsum(sizes) - sizes
     found = {"doc_id": docs["doc_id"], "n_tokens": pa.array(sizes, pa.int64())}
     # Every text has one end, so that ends are counted as often as they come before a first token.
@@ -183,18 +187,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, prior: float =
         return _counted(block["text"].to_pylist(), block["block"][0].as_py(), parts)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        return _scored(texts, answers, prior, vocabulary, totals)
+        return _scored(texts, answers, prior)
 
     lists = "part int, block long, grams binary, counts binary"
     blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
                          .alias("block")).groupBy("block")
-    answers = stored(blocks.applyInArrow(count, lists).union(target.select("text").mapInArrow(count_target, lists))
-                     .groupBy("part").applyInArrow(
-                         _answered, "block long, part int, target binary, background binary, totals array<long>"),
-                     "ngram-counts")
-    vocabulary, *totals = answers.where("block IS NULL").agg(
-        *[F.coalesce(F.sum(F.get("totals", F.lit(k))), F.lit(0)) for k in range(3)]).first()
-    answers = answers.where("block IS NOT NULL")
+    by_part = (blocks.applyInArrow(count, lists).union(target.select("text").mapInArrow(count_target, lists))
+               .groupBy("part"))
+    shares = by_part.applyInArrow(_share, "vocabulary long, target long, background long")
+    totals = shares.agg(F.array(F.sum("vocabulary"), F.sum("target"), F.sum("background"))).scalar()
+    answers = by_part.applyInArrow(_answered, "block long, part int, target binary, background binary").withColumn(
+        "totals", totals)
     columns = StructType([*docs.select("doc_id").schema]).add("n_tokens", "long").add(
         "target_loss", "double").add("background_loss", "double")
     return (blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
