@@ -14,7 +14,7 @@ from churnlens.llm.decontamination import contamination
 from churnlens.llm.lm_scoring import _counted, cross_entropy_difference, ngrams
 from churnlens.llm.packing import pack, write_buckets
 from churnlens.llm.sharding import shard_by_bytes
-from churnlens.llm.simhash import fingerprint, near_copies
+from churnlens.llm.simhash import _links, fingerprint, near_copies
 from churnlens.llm.token_files import read_token_files, write_token_files
 from churnlens.llm.tokens import CachedEncoder
 
@@ -88,6 +88,14 @@ def test_near_copies_match_all_pairs(spark):
     assert near_copies(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copy_search_broadcasts_no_table(spark, capsys):
+    docs = documents(spark, ["one two three", "two three four", "one two three"])
+    near_copies(docs).explain()
+    _links(spark.createDataFrame([(0, 0), (1, 1)], "fingerprint long, rep long"), 2).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_ids_equal_whole_text_ids(name):
     from tokenizers import Tokenizer
