@@ -35,3 +35,8 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert kept.columns == ["doc_id", "text", "lang"]
     found = sorted((r.text, r.doc_id) for r in kept.collect())
     assert found == sorted([(one, 3), (two, 3), (three, None), (four, 7)])
+
+
+def test_dropping_copies_broadcasts_no_table(spark, capsys):
+    drop_near_copies(spark, spark.createDataFrame([(1, "one text", "a"), (2, "another", "a")], DOCS), "").explain()
+    assert "Broadcast" not in capsys.readouterr().out
