@@ -72,6 +72,13 @@ def test_a_failed_job_repeats_no_stored_call(spark, tmp_path):
     assert all(n == 1 or key == "3" for key, n in calls.items()) and len(calls) == 12
 
 
+def test_many_replies_share_a_file(spark, tmp_path):
+    asks = spark.range(2000).select("id", F.concat(F.lit("p"), "id").alias("prompt"))
+    rows = generate_text_once(asks, lambda: lambda prompt: f"reply to {prompt}", str(tmp_path), concurrency=2).collect()
+    assert {r.id: r.text for r in rows} == {k: f"reply to p{k}" for k in range(2000)}
+    assert len([f for f in tmp_path.rglob("*.json")]) < 200
+
+
 def test_a_burst_gets_one_draft_also_when_it_goes_on(spark):
     customer = spark.read.parquet(f"{tables_dir('sf0.001')}/accounts.parquet").first().id
     minutes = lambda *at: [event(customer, ts=T0 + dt.timedelta(minutes=m), event_id=str(m)) for m in at]
