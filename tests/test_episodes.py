@@ -7,8 +7,10 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from churnlens.operators import inference
 from churnlens.operators.episodes import alert_episodes
 from churnlens.operators.inference import generate_text_once
 from churnlens.plans.episodes import episode_outreach
@@ -79,6 +81,16 @@ def test_many_replies_share_a_file(spark, tmp_path):
     assert len([f for f in tmp_path.rglob("*.json")]) < 200
 
 
+def test_a_task_reads_a_bounded_part_of_the_prompts(spark, tmp_path, monkeypatch):
+    def task(prompt):
+        return f"{TaskContext.get().stageId()}/{TaskContext.get().partitionId()}"
+
+    monkeypatch.setattr(inference, "PROMPTS_PER_TASK", 100)
+    asks = spark.range(900).select("id", F.concat(F.lit("p"), "id").alias("prompt"))
+    rows = generate_text_once(asks, lambda: task, str(tmp_path), concurrency=2).collect()
+    assert sorted(r.id for r in rows) == list(range(900)) and max(Counter(r.text for r in rows).values()) < 200
+
+
 def test_a_burst_gets_one_draft_also_when_it_goes_on(spark):
     customer = spark.read.parquet(f"{tables_dir('sf0.001')}/accounts.parquet").first().id
     minutes = lambda *at: [event(customer, ts=T0 + dt.timedelta(minutes=m), event_id=str(m)) for m in at]
