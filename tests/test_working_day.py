@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
+from churnlens.operators import retrieval
 from churnlens.plans import deadletter, interventions, lifecycle
+from churnlens.schemas import ACCOUNTS, ALERTS, INTERVENTIONS, KNOWLEDGE
 from churnlens.sources.store import JobTables
 from churnlens.sources.tables import Tables
 from tests.conftest import tables_dir
@@ -59,3 +62,29 @@ def test_repeating_a_working_day_drafts_nothing(spark):
     assert sum(r.auto_drafts + r.reviewed_drafts for r in first) > 0
     assert [r[:5] for r in first] == [r[:5] for r in again]
     assert not any(r.auto_drafts or r.reviewed_drafts for r in again)
+
+
+def test_knowledge_is_searched_once_for_prompts_and_traces(spark, tmp_path, monkeypatch):
+    at, folder = dt.datetime(2026, 10, 5, tzinfo=dt.timezone.utc), str(tmp_path)
+    # Made-up tables: one customer with one high alert.
+    rows = {
+        "accounts": (ACCOUNTS, [("C-1", "Acme", Decimal(100), "pro", None, at, None)]),
+        "alerts": (ALERTS, [(1, "C-1", "incident", "high", 80, None, "open", at, None)]),
+        "interventions": (INTERVENTIONS, []),
+        "knowledge_docs": (KNOWLEDGE, [(7, "Call them.", "playbook", [1.0, 0.0], None, at)]),
+        "alert_vectors": ("alert_id long, embedding array<float>", [(1, [1.0, 0.0])])}
+    for name, (schema, table) in rows.items():
+        spark.createDataFrame(table, schema).write.parquet(f"{folder}/{name}.parquet")
+    searched, scorer = spark.sparkContext.accumulator(0), retrieval._scorer
+
+    def counting(k, metric):
+        score = scorer(k, metric)
+
+        def counted(queries, docs):
+            searched.add(len(queries))
+            return score(queries, docs)
+        return counted
+
+    monkeypatch.setattr(retrieval, "_scorer", counting)
+    found = interventions.recommend_interventions(spark, folder, writer).collect()
+    assert [r.alert_id for r in found] == [1] and searched.value == 1
