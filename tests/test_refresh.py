@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import deadletter as dl, detect
+from churnlens.operators.refresh import TouchedDays
 from churnlens.plans import deadletter, refresh
 from churnlens.sources import events as ev
 from churnlens.sources.store import job_table_path, read_every_version, read_version, write_table
@@ -103,3 +104,13 @@ def test_outage_recovery_sends_all_it_can_once_and_corrects_alerts(spark, tmp_pa
     assert {r.id: r["count"] for r in sent} == {0: 1, 1: 1, 2: 1, 3: 1, 10: 3, 11: 1}
     rejected = read_version(spark, job_table_path(spark, state, "rejected_messages")).collect()
     assert [(r.offset, r.reason) for r in rejected] == [(11, "not_json")]
+
+
+def test_a_refresh_reads_again_only_what_new_events_can_change(spark):
+    # Made-up panes: an error four days before the new events lies in no window with them, a login does.
+    observed = (dt.date(2026, 10, 1), dt.date(2026, 10, 25))
+    touched = TouchedDays([dt.date(2026, 10, 20)], observed, observed)
+    panes = spark.createDataFrame([(kind, dt.datetime(2026, 10, day, 12, tzinfo=UTC)) for kind in ("error", "login")
+                                   for day in (5, 16, 19, 20)], "event_type string, pane_start timestamp")
+    found = {(r.event_type, r.day) for r in panes.where(touched.panes()).selectExpr("event_type", "day(pane_start) AS day").collect()}
+    assert found == {("error", 19), ("error", 20), ("login", 16), ("login", 19), ("login", 20)}
