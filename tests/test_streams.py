@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from churnlens.operators import inference
 from churnlens.schemas import EVENT_MESSAGES
 from churnlens.sources.tables import Tables
 from churnlens.streaming import detection
@@ -53,3 +54,25 @@ def test_failed_drafts_are_tried_again_and_closures_reach_the_alerts(spark, tmp_
     assert due and sorted(drafted) == sorted(due)
     closed = {r.id for r in close_handled(t.alerts, out).where("status = 'closed'").collect()}
     assert closed == due | {r.id for r in t.alerts.where("status = 'closed'").collect()}
+
+
+def test_many_prompts_are_answered_where_they_were_composed(spark, tmp_path, monkeypatch):
+    t, plans = Tables(spark, tables_dir("sf0.01")), []
+    generate = inference.generate_text
+
+    def noted(asks, *args, **options):
+        replies = generate(asks, *args, **options)
+        plans.append((options["in_place"], replies.rdd.getNumPartitions()))
+        return replies
+
+    monkeypatch.setattr(inference, "generate_text", noted)
+    drafts = []
+    for limit in (20_000, 1):
+        monkeypatch.setattr(inference, "PROMPTS_PER_TASK", limit)
+        out = str(tmp_path / str(limit))
+        handle_alert_batch(t.alerts.where("status = 'open'"), 0, accounts=t.accounts, interventions=t.interventions,
+                           alert_vectors=t.alert_vectors, docs=t.knowledge_docs, out_path=out,
+                           model_factory=lambda: lambda prompt: prompt)
+        drafts.append({(r.alert_id, r.action) for r in spark.read.parquet(f"{out}/interventions").collect()})
+    assert drafts[0] == drafts[1] and drafts[0]
+    assert [in_place for in_place, _ in plans] == [False, True] and all(tasks <= 4 for _, tasks in plans)
